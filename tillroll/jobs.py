@@ -8,8 +8,24 @@ the caller acts on the returned DataFrame, except where a job must write tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillroll.plans import funnel, recommendations, sales, staging, supply
+from pyspark.sql import functions as F
+
+from tillroll.plans import (
+    analytics,
+    build,
+    customers,
+    dimensions,
+    funnel,
+    quality,
+    recommendations,
+    reports,
+    sales,
+    staging,
+    supply,
+    validation,
+)
+from tillroll.session import work_folder
+from tillroll.sources import sinks
 from tillroll.sources.raw import RawSources, scan_raw_sources as _scan
 
 
@@ -84,6 +100,30 @@ class Models:
             lambda: recommendations.recommended_products_from(self.recommendations),
         )
 
+    @property
+    def dim_product(self) -> DataFrame:
+        return self._get("dim_product", lambda: dimensions.dim_product(self.raw))
+
+    @property
+    def store_supply_usage(self) -> DataFrame:
+        return self._get(
+            "store_supply_usage", lambda: supply.store_supply_usage_from(self.sales, self.supplies)
+        )
+
+    def named_models(self) -> dict[str, DataFrame]:
+        """The seven checked models by name."""
+        return {
+            "sales_enriched": self.sales,
+            "product_funnel_transitions": funnel.with_product_names(
+                self.transitions, self.products
+            ).select(*funnel.TRANSITION_COLUMNS),
+            "store_supply_usage": self.store_supply_usage,
+            "store_product_performance": self.performance,
+            "product_funnel": self.funnel,
+            "store_product_pair_recommendations": self.recommendations,
+            "store_supply_distribution": self.supply_distribution(True),
+        }
+
     def supply_distribution(self, perishable_only: bool = True) -> DataFrame:
         return self._get(
             f"supply_distribution_{perishable_only}",
@@ -172,8 +212,7 @@ def recommended_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_supply_usage(spark: SparkSession, folder: str) -> DataFrame:
-    m = models(spark, folder)
-    return supply.store_supply_usage_from(m.sales, m.supplies)
+    return models(spark, folder).store_supply_usage
 
 
 def store_supply_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,3 +222,220 @@ def store_supply_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def supply_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     return supply.supply_usage_daily_from(m.sales, m.supplies)
+
+
+# --- reports -------------------------------------------------------------------------
+
+def report_pair_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_pair_leaderboard(models(spark, folder).recommendations)
+
+
+def report_recommended_perishables(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_recommended_supplies(models(spark, folder).supply_distribution(True))
+
+
+def report_recommended_supplies_all(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_recommended_supplies(models(spark, folder).supply_distribution(False))
+
+
+def report_top_supplies(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_top_supplies(models(spark, folder).supply_distribution(True))
+
+
+def store_bestsellers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_bestsellers(models(spark, folder).performance)
+
+
+def report_funnel_top_next_products(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_funnel_top_next_products(models(spark, folder).funnel)
+
+
+# --- data checks ---------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(models(spark, folder).named_models())
+
+
+def check_expression_is_true(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_expression_is_true(models(spark, folder).named_models())
+
+
+def check_transitions_present(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_transitions_present(models(spark, folder).transitions)
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return quality.data_quality_report(m.named_models(), m.transitions)
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    raw = m.raw
+    return quality.check_unique_keys([
+        ("raw_customers", raw.customers, ["id"]),
+        ("raw_orders", raw.orders, ["id"]),
+        ("raw_items", raw.items, ["id"]),
+        ("raw_products", raw.products, ["sku"]),
+        ("raw_stores", raw.stores, ["id"]),
+        ("raw_supplies", raw.supplies, ["id", "sku"]),
+        ("sales_enriched", m.sales, ["item_id"]),
+        ("store_product_performance", m.performance, ["store_id", "sku"]),
+        ("product_funnel", m.funnel, ["previous_product_sku", "next_product_sku"]),
+    ])
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.check_accepted_values(raw.products, raw.supplies)
+
+
+def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_referential_integrity(_raw(spark, folder).by_name())
+
+
+def check_supply_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_supply_consistency(_raw(spark, folder).supplies)
+
+
+# --- dimensions and facts ------------------------------------------------------------
+
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.dim_product(_raw(spark, folder))
+
+
+def dim_store(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.dim_store(_raw(spark, folder))
+
+
+def dim_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.dim_customer_summary(_raw(spark, folder))
+
+
+def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.fct_orders(_raw(spark, folder))
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.dim_date(_raw(spark, folder))
+
+
+# --- sales analytics -----------------------------------------------------------------
+
+def product_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_sales_daily(models(spark, folder).sales)
+
+
+def margin_by_product_type(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.margin_by_product_type(models(spark, folder).sales)
+
+
+def store_profit_vs_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.store_profit_vs_revenue(models(spark, folder).sales)
+
+
+def profit_by_perishability(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return analytics.profit_by_perishability(m.sales, m.dim_product)
+
+
+def product_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_mix_monthly(models(spark, folder).sales)
+
+
+def promotion_before_after(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return analytics.promotion_before_after(m.sales, m.recommended_products)
+
+
+def store_product_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel split by the store of the earlier order."""
+    m = models(spark, folder)
+    stores = m.orders.select(F.col("order_id").alias("previous_order_id"), "store_id")
+    tagged = m.transitions.join(stores, "previous_order_id")
+    return funnel.funnel_from(tagged, ("store_id",)).select(
+        "store_id", "previous_product_sku", "next_product_sku", "transition_count",
+        "customer_count", "avg_days_between_orders", "pct_of_previous_product_next_purchases",
+    )
+
+
+# --- customers -----------------------------------------------------------------------
+
+def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_customer_rate(models(spark, folder).orders)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(models(spark, folder).orders)
+
+
+def time_to_second_order(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.time_to_second_order(dimensions.dim_customer_summary(_raw(spark, folder)))
+
+
+def repeat_buyer_type_preference(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return customers.repeat_buyer_type_preference(m.orders, m.sales)
+
+
+# --- validation ----------------------------------------------------------------------
+
+def validate_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean orders and the quarantine to a fresh work folder; return the quarantine."""
+    raw = _raw(spark, folder)
+    clean, quarantine = validation.validate_orders(raw.orders, raw.stores)
+    out = work_folder(spark, "validate_raw_orders")
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def validate_raw_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean items and the quarantine to a fresh work folder; return the quarantine."""
+    raw = _raw(spark, folder)
+    clean, quarantine = validation.validate_items(raw.items, raw.orders, raw.products)
+    out = work_folder(spark, "validate_raw_items")
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return validation.order_total_reconciliation(raw.orders, raw.items, raw.products)
+
+
+# --- publishing and exports ----------------------------------------------------------
+
+def publish_model(spark: SparkSession, folder: str, dataset: str = "marts") -> DataFrame:
+    """Publish store_product_performance under `dataset` and read it back by name."""
+    location = work_folder(spark, f"publish_{dataset}")
+    performance = models(spark, folder).performance
+    sinks.publish_model(performance, "store_product_performance", dataset, location)
+    return sinks.publish_model(performance, "store_product_performance", dataset, location)
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the recommended-perishables report as CSV and read the files back."""
+    report = report_recommended_perishables(spark, folder)
+    out = work_folder(spark, "export_csv")
+    sinks.export_csv(report, out)
+    return sinks.read_csv_export(spark, out, report.schema)
+
+
+def write_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Write sales_enriched by order month, rewrite the latest months, read all back."""
+    sales_df = models(spark, folder).sales
+    out = work_folder(spark, "sales_by_month")
+    sinks.write_by_month(sales_df, out)
+    latest = sales_df.agg(F.max("order_date").alias("d")).collect()[0]["d"]
+    if latest is not None:
+        recent = sales_df.where(F.trunc("order_date", "month") == F.trunc(F.lit(latest), "month"))
+        sinks.write_by_month(recent, out)
+    return sinks.read_by_month(spark, out).select(*sales.SALES_ENRICHED_COLUMNS, "order_month")
+
+
+def full_model_build(spark: SparkSession, folder: str, dataset: str = "analytics") -> DataFrame:
+    """Build, publish and check every model into a fresh location; rows per model."""
+    location = work_folder(spark, f"build_{dataset}")
+    return build.full_model_build(spark, _raw(spark, folder), dataset, location)

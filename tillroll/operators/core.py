@@ -32,13 +32,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """Keep one row per key, for tables whose rows with equal keys are exact copies.
+def once_per_id(df: DataFrame) -> DataFrame:
+    """Keep one row per id, for tables whose rows with equal ids are exact copies.
 
-    Runs as a hash aggregate with a map-side partial step, so even a very large group
-    of copies collapses before the shuffle.
+    Because copies are equal in every column, a full-row `distinct` keeps exactly one
+    row per id.  It runs as a hash aggregate with a map-side partial step, so even a
+    very large group of copies collapses before the shuffle (a key-only dedup would
+    need `first()` per column and fall back to a sort-based aggregate).
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def sequence_number(

@@ -21,7 +21,11 @@ SALES_ENRICHED_COLUMNS = [
 
 def product_unit_cost(raw_supplies: DataFrame) -> DataFrame:
     """Summed cost of every bill-of-materials row per SKU; a repeated link counts twice."""
-    supplies = staging.stg_supplies(raw_supplies)
+    return product_unit_cost_from(staging.stg_supplies(raw_supplies))
+
+
+def product_unit_cost_from(supplies: DataFrame) -> DataFrame:
+    """Unit cost per SKU from staged supplies."""
     return supplies.groupBy("sku").agg(F.sum("supply_cost").cast(MONEY).alias("total_supply_cost"))
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.core import once_per_id
 from tillroll.functions import (
     cents_to_dollars,
     order_date_of,
@@ -72,9 +73,9 @@ def stg_supplies(raw_supplies: DataFrame) -> DataFrame:
 
 def orders_once(raw_orders: DataFrame) -> DataFrame:
     """Staged orders, one per order id (rows sharing an id are copies)."""
-    return stg_orders(raw_orders.dropDuplicates(["id"]))
+    return stg_orders(once_per_id(raw_orders))
 
 
 def items_once(raw_items: DataFrame) -> DataFrame:
     """Staged items, one per item id (rows sharing an id are copies)."""
-    return stg_items(raw_items.dropDuplicates(["id"]))
+    return stg_items(once_per_id(raw_items))
