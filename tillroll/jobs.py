@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import (
     analytics,
+    approximate,
+    baskets,
     build,
     customers,
     dimensions,
@@ -22,6 +24,7 @@ from tillroll.plans import (
     sales,
     staging,
     supply,
+    transition_rank,
     validation,
 )
 from tillroll.session import work_folder
@@ -439,3 +442,44 @@ def full_model_build(spark: SparkSession, folder: str, dataset: str = "analytics
     """Build, publish and check every model into a fresh location; rows per model."""
     location = work_folder(spark, f"build_{dataset}")
     return build.full_model_build(spark, _raw(spark, folder), dataset, location)
+
+
+# --- baskets, paths and ranks --------------------------------------------------------
+
+def _baskets(m: Models) -> DataFrame:
+    return baskets.order_sku_sets(m.orders, m.items, m.products)
+
+
+def same_basket_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.same_basket_pair_affinity(_baskets(models(spark, folder)))
+
+
+def frequent_basket_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_basket_itemsets(_baskets(models(spark, folder)))
+
+
+def basket_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.basket_association_rules(_baskets(models(spark, folder)))
+
+
+def product_purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return funnel.product_purchase_paths(m.orders, m.items, m.products)
+
+
+def product_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return transition_rank.product_transition_rank(models(spark, folder).funnel)
+
+
+# --- approximate aggregates ----------------------------------------------------------
+
+def approx_funnel_customer_count(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_funnel_customer_count(models(spark, folder).transitions)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(models(spark, folder).orders)
+
+
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_monthly_active_customers(models(spark, folder).orders)

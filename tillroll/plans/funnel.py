@@ -185,3 +185,24 @@ def product_funnel(raw: RawSources) -> DataFrame:
         staging.orders_once(raw.orders), staging.items_once(raw.items), products
     )
     return product_funnel_from(t, products)
+
+
+def product_purchase_paths(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Three-order paths (SKU in n, SKU in n+1, SKU in n+2) with counts and customers.
+
+    Both joins are on (customer, order number), so every key pairs three bounded
+    baskets; an empty basket at any step leaves no path through it.
+    """
+    baskets = sequenced_baskets(orders, items, products).select("customer_id", "n", "sku")
+    first = baskets.select("customer_id", "n", F.col("sku").alias("first_sku"))
+    second = baskets.select(
+        "customer_id", (F.col("n") - 1).alias("n"), F.col("sku").alias("second_sku")
+    )
+    third = baskets.select(
+        "customer_id", (F.col("n") - 2).alias("n"), F.col("sku").alias("third_sku")
+    )
+    paths = first.join(second, ["customer_id", "n"]).join(third, ["customer_id", "n"])
+    return paths.groupBy("first_sku", "second_sku", "third_sku").agg(
+        F.count(F.lit(1)).cast("bigint").alias("path_count"),
+        F.countDistinct("customer_id").cast("bigint").alias("customer_count"),
+    )
