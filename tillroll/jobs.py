@@ -483,3 +483,8 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_monthly_active_customers(models(spark, folder).orders)
+
+
+def store_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly sales per store over the whole history (batch form)."""
+    return analytics.store_hourly_sales(models(spark, folder).sales)

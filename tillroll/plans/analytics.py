@@ -106,3 +106,16 @@ def promotion_before_after(
         ),
         F.coalesce(F.col("_rec"), F.lit(False)).alias("is_recommended"),
     )
+
+
+def store_hourly_sales(sales: DataFrame) -> DataFrame:
+    """Batch form of the hourly store sales: sold units grouped by whole UTC hour."""
+    timed = sales.where(F.col("ordered_at").isNotNull())
+    return timed.groupBy("store_id", F.window("ordered_at", "1 hour").alias("w")).agg(
+        F.countDistinct("order_id").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).cast("bigint").alias("units_sold"),
+        F.sum("product_price").cast(MONEY).alias("revenue"),
+    ).select(
+        "store_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "orders", "units_sold", "revenue",
+    )
