@@ -18,6 +18,7 @@ from tillroll.plans import (
     customers,
     dimensions,
     funnel,
+    predictive,
     quality,
     recommendations,
     reports,
@@ -488,3 +489,24 @@ def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFra
 def store_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly sales per store over the whole history (batch form)."""
     return analytics.store_hourly_sales(models(spark, folder).sales)
+
+
+# --- predictive ----------------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return predictive.customer_segments(staging.stg_customers(m.raw.customers), m.orders, m.sales)
+
+
+def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return predictive.repeat_purchase_propensity(staging.stg_customers(m.raw.customers), m.orders, m.items)
+
+
+def next_product_recommender(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return predictive.next_product_recommender(m.orders, m.items, m.products, funnel.funnel_from(m.transitions))
+
+
+def store_product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return predictive.store_product_demand_forecast(models(spark, folder).sales)
