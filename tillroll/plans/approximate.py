@@ -6,19 +6,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct-count sketches.  At 1% the
-# sketch holds 16K registers per group; small counts are answered by linear counting
-# and come out exact or within one.
-DISTINCT_RSD = 0.01
+# log2 of the register count of the HLL distinct-count sketches (Apache DataSketches,
+# built into Spark).  At 14 the relative standard error is about 0.8%; small groups are
+# kept as an exact list of hashed coupons, so counts in the hundreds come out exact.
+# A sketch is at most about 16 KB per group and merges across tasks.
+SKETCH_LG_K = 14
 
 # Rank accuracy of the quantile sketch: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_funnel_customer_count(transitions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = SKETCH_LG_K):
+    """Estimated distinct non-null values of `column` from a mergeable HLL sketch."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))).cast("bigint")
+
+
+def approx_funnel_customer_count(transitions: DataFrame) -> DataFrame:
     return transitions.groupBy("previous_product_sku", "next_product_sku").agg(
         F.count(F.lit(1)).cast("bigint").alias("transition_count"),
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customer_count"),
+        approx_distinct("customer_id").alias("approx_customer_count"),
     )
 
 
@@ -35,9 +41,9 @@ def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_active_customers(orders: DataFrame) -> DataFrame:
     active = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     return active.groupBy("store_id", F.trunc("order_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
+        approx_distinct("customer_id").alias("approx_customers"),
     )
