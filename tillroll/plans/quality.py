@@ -160,18 +160,22 @@ RELATIONS = [
 def check_referential_integrity(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Child rows (and distinct values) whose non-null reference has no parent row.
 
-    Parents are reduced to distinct keys and joined with a left anti join; Spark
-    broadcasts a small parent and shuffles a large one.
+    References are first counted per distinct value (a map-side combined aggregate, so
+    a value held by a third of all rows collapses early); only those distinct values
+    meet the parent keys in a left anti join.
     """
     parts = []
     for child, ccol, parent, pcol in RELATIONS:
         keys = raw[parent].select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        refs = raw[child].select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
+        refs = (
+            raw[child].select(F.col(ccol).alias("_k")).where(F.col("_k").isNotNull())
+            .groupBy("_k").agg(F.count(F.lit(1)).alias("_rows"))
+        )
         orphans = refs.join(keys, "_k", "left_anti")
         parts.append(
             orphans.agg(
-                F.count(F.lit(1)).cast("bigint").alias("orphan_rows"),
-                F.countDistinct("_k").cast("bigint").alias("orphan_values"),
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                F.count(F.lit(1)).cast("bigint").alias("orphan_values"),
             ).select(
                 F.lit(f"{child}.{ccol} -> {parent}.{pcol}").alias("relation"),
                 "orphan_rows", "orphan_values",
