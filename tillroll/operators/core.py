@@ -22,14 +22,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_checked_sizes: dict[tuple, int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint `df` for broadcast only after checking it has at most `max_rows` rows.
 
     The check reads at most `max_rows + 1` rows, so it stays cheap for a large side,
-    which is then left to a shuffle join.
+    which is then left to a shuffle join.  A result is remembered for the same plan
+    over the same input files, so a catalogue used by several joins is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
+           tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked_sizes:
+        _checked_sizes[key] = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if _checked_sizes[key] <= max_rows else df
 
 
 def once_per_id(df: DataFrame) -> DataFrame:

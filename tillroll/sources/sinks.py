@@ -42,9 +42,12 @@ def read_published(spark: SparkSession, name: str, dataset: str, location: str)
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
-    """Headed CSV files, fields quoted where needed, blanks at either end kept, nulls empty."""
+    """Headed CSV files, fields quoted where needed, blanks at either end kept, nulls empty.
+
+    The folder must not exist yet; an export never replaces files it did not write.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -32,9 +32,9 @@ def enriched_sales_stream(
     """Stream of sales_enriched rows: an item is emitted once, when it and its order
     have both arrived, whichever came first.
 
-    Repeated rows are dropped per id before the stream-stream join.  The contract
-    forbids giving up on a late order, so join and dedup state is kept for every
-    unmatched id; a state store on disk (RocksDB) holds it at scale.
+    Repeated rows are dropped per id before the stream-stream join.  An order may
+    arrive any time after its items, so no watermark may expire state: join and dedup
+    state is kept for every id, and a state store on disk (RocksDB) holds it at scale.
     """
     items = staging.stg_items(items_stream.dropDuplicates(["id"]))
     orders = staging.stg_orders(orders_stream.dropDuplicates(["id"]))
