@@ -115,18 +115,25 @@ def share_of_total(value: Column, partition: Sequence[str]) -> Column:
 
 
 def min_max_normalize(
-    df: DataFrame, partition: Sequence[str], features: dict[str, str]
+    df: DataFrame,
+    partition: Sequence[str],
+    features: dict[str, str],
+    partitions_are_catalogue: bool = False,
 ) -> DataFrame:
     """Add `(x - min) / (max - min)` per partition for each feature, as doubles.
 
     The result is null when max equals min or x is null.  Extremes come from a grouped
-    aggregate joined back, so no task has to hold a whole partition; the extremes table
-    has one row per partition key.
+    aggregate (map-side combined) joined back, so no task has to hold a whole
+    partition.  The extremes table has one row per partition key; when the keys come
+    from a size-checked catalogue (shops, products) pass `partitions_are_catalogue` and
+    it is broadcast, so the join back never shuffles the rows by a few hot keys.
     """
     aggs = []
     for source in features:
         aggs += [F.min(source).alias(f"_min_{source}"), F.max(source).alias(f"_max_{source}")]
     extremes = df.groupBy(*partition).agg(*aggs)
+    if partitions_are_catalogue:
+        extremes = F.broadcast(extremes)
     joined = df.join(extremes, list(partition), "left")
     for source, target in features.items():
         lo, hi = F.col(f"_min_{source}"), F.col(f"_max_{source}")
