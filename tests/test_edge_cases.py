@@ -2,8 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tests.builders import items_of, order, raw
 from tillroll.plans import funnel, recommendations, sales, supply, staging
 

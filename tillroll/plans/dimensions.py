@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, days_between
 from tillroll.operators.core import bounded_broadcast
-from tillroll.plans import funnel, sales, staging
+from tillroll.plans import funnel, staging
 from tillroll.sources.raw import RawSources
 
 

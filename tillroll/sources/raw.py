@@ -72,7 +72,6 @@ class RawSources:
 
 def scan_raw_sources(raw: RawSources) -> DataFrame:
     """Rows and declared column count per source, every stored row counted."""
-    spark = raw.orders.sparkSession
     parts = []
     for name, df in raw.by_name().items():
         parts.append(
