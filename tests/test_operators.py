@@ -69,3 +69,19 @@ def test_weighted_score_treats_null_as_zero(spark):
     out = [r["s"] for r in df.select(
         weighted_score([(F.col("a"), 0.35), (F.col("b"), -0.05)]).alias("s")).collect()]
     assert out == [0.35, 0.125]
+
+
+def test_join_one_per_key_splits_hot_keys_without_changing_rows(spark):
+    from tillroll.operators.core import join_one_per_key
+
+    facts = spark.createDataFrame(
+        [("hot", i) for i in range(50)] + [("k1", 1), ("k2", 2), (None, 3), ("nobody", 4)]
+        + [("hot2", i) for i in range(20)],
+        "customer string, n int",
+    )
+    lookup = spark.createDataFrame([("hot", "H"), ("hot2", "H2"), ("k1", "K1"), ("k2", "K2")],
+                                   "customer string, name string")
+    split = join_one_per_key(facts, lookup, "customer", hot_rows=10)
+    plain = facts.join(lookup, "customer", "left")
+    assert sorted(map(tuple, split.select(*plain.columns).collect()), key=str) == \
+        sorted(map(tuple, plain.collect()), key=str)

@@ -156,3 +156,38 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k).withColumn(
         rank_col, F.col(rank_col).cast("bigint")
     )
+
+
+# A key holding more fact rows than this is treated as hot: more than one task should
+# comfortably process, so its rows are kept out of the shuffle join.
+HOT_KEY_ROWS = 1_000_000
+
+
+def join_one_per_key(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join fact rows (many per key) to a lookup table (one row per key), splitting hot keys.
+
+    A shuffle join sends every row of a key to one task, so one customer with a third
+    of all orders would stall it.  Keys with more than `hot_rows` fact rows are found by
+    a map-side combined count; there are at most (fact rows / hot_rows) of them.  Their
+    lookup rows are broadcast, after a size check, and joined where the facts lie; all
+    other keys take the usual shuffle join.  Beyond `max_hot_keys` hot keys the plain
+    join is used and AQE's skew-join splitting takes over.
+    """
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_rows).select(key)
+    n_hot = hot.limit(max_hot_keys + 1).count()
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return facts.join(lookup, key, how)
+    hot_keys = F.broadcast(hot.withColumn("_hot_key", F.lit(True)))
+    tagged = facts.join(hot_keys, key, "left")
+    hot_facts = tagged.where(F.col("_hot_key")).drop("_hot_key")
+    cold_facts = tagged.where(F.col("_hot_key").isNull()).drop("_hot_key")
+    hot_lookup = F.broadcast(lookup.join(hot.hint("broadcast"), key, "left_semi"))
+    return hot_facts.join(hot_lookup, key, how).unionByName(cold_facts.join(lookup, key, how))

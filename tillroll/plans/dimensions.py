@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, days_between
-from tillroll.operators.core import bounded_broadcast
+from tillroll.operators.core import bounded_broadcast, join_one_per_key
 from tillroll.plans import funnel, staging
 from tillroll.sources.raw import RawSources
 
@@ -96,11 +96,10 @@ def fct_orders(raw: RawSources) -> DataFrame:
     ).select("order_id", "customer_order_number")
     customers = staging.stg_customers(raw.customers)
     stores = staging.stg_stores(raw.stores).select("store_id", "store_name")
-    out = (
-        orders.join(item_stats, "order_id", "left")
-        .join(numbers, "order_id", "left")
-        .join(customers, "customer_id", "left")
-        .join(bounded_broadcast(stores), "store_id", "left")
+    with_items = orders.join(item_stats, "order_id", "left").join(numbers, "order_id", "left")
+    # Customer names: one busy account may hold a large share of orders.
+    out = join_one_per_key(with_items, customers, "customer_id").join(
+        bounded_broadcast(stores), "store_id", "left"
     )
     return out.select(
         "order_id", "customer_id", "customer_name", "store_id", "store_name", "ordered_at",

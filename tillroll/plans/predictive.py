@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, days_between
-from tillroll.operators.core import bounded_broadcast, top_k_per_group
+from tillroll.operators.core import bounded_broadcast, join_one_per_key, top_k_per_group
 from tillroll.plans import funnel
 
 
@@ -122,12 +122,10 @@ def order_snapshots(orders: DataFrame, items: DataFrame, horizon_days: int = 30)
         "customer_id", F.col("order_date").alias("_first_date")
     )
     end = dated.agg(F.max("order_date").alias("_end"))
-    snap = (
-        numbered.join(prev, ["customer_id", "customer_order_number"], "left")
-        .join(nxt, ["customer_id", "customer_order_number"], "left")
-        .join(first, "customer_id", "left")
-        .join(counts, "order_id", "left")
+    neighbours = numbered.join(prev, ["customer_id", "customer_order_number"], "left").join(
+        nxt, ["customer_id", "customer_order_number"], "left"
     )
+    snap = join_one_per_key(neighbours, first, "customer_id").join(counts, "order_id", "left")
     snap = _one_row_join(snap, end)
     gap_next = days_between(F.col("_next_date"), F.col("order_date"))
     label = (
