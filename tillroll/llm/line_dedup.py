@@ -9,7 +9,7 @@ compared, and of those only the ones whose sizes and positions still allow a mat
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,8 +25,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # Shingles are counted by a hash of this many values, whatever the size of the corpus.
 RARITY_BITS = 20
-# Text that is split into shingles at a time.
-CHUNK_CHARS = 1 << 20
+# Text and lines that are split into shingles at a time.
+CHUNK_CHARS, CHUNK_LINES = 1 << 20, 1 << 12
 GROUP_ROWS = 2000
 LINES = "doc_id long, line int, size int, signature long, prefix array<long>"
 
@@ -60,37 +60,48 @@ def line_shingles(lines: list[str], hashes: WordHashes) -> tuple[np.ndarray, np.
     return shingles[within], line[:n][within]
 
 
-def ordered_sets(shingles: np.ndarray, line: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's distinct shingles, from rare to common, and the line of each."""
-    order = np.lexsort((shingles, rarity[shingles >> np.uint64(64 - RARITY_BITS)], line))
-    shingles, line = shingles[order], line[order]
-    new = np.ones(len(line), bool)
-    new[1:] = (shingles[1:] != shingles[:-1]) | (line[1:] != line[:-1])
-    return shingles[new], line[new]
+def ordered_sets(lines: list[str], hashes: WordHashes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct shingles, from rare to common, and the line of each.
 
+    A shingle is a number of 52 bits, rarity before hash, so that numbers sort by rarity.
+    """
+    shingles, line = line_shingles(lines, hashes)
+    common = rarity[shingles >> np.uint64(64 - RARITY_BITS)].astype(np.uint64)
+    keys = np.sort(line.astype(np.uint64) << np.uint64(52) | common << np.uint64(44) | shingles >> np.uint64(20))
+    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
+    return keys & np.uint64((1 << 52) - 1), (keys >> np.uint64(52)).astype(np.int64)
+
+
+def _chunks(rows: Iterable[tuple[int, str, Iterable[int] | None]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+    """Lines of some documents at a time, with their doc_ids and line numbers.
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
-    """Lines of some documents at a time, with their doc_ids and line numbers."""
+    Each row is a doc_id, a text, and the numbers of the lines to take (None: all).
+    """
     ids, numbers, lines, chars = [], [], [], 0
-    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-        split = (text.as_py() or "").split("\n")
-        ids += [doc_id] * len(split)
-        numbers += range(len(split))
-        lines += split
-        chars += sum(map(len, split))
-        if chars > CHUNK_CHARS:
-            yield np.array(ids, np.int64), np.array(numbers, np.int32), lines
-            ids, numbers, lines, chars = [], [], [], 0
+    for doc_id, text, wanted in rows:
+        split = text.split("\n")
+        for number in range(len(split)) if wanted is None else wanted:
+            ids.append(doc_id)
+            numbers.append(number)
+            lines.append(split[number])
+            chars += len(split[number])
+            if chars > CHUNK_CHARS or len(lines) == CHUNK_LINES:
+                yield np.array(ids, np.int64), np.array(numbers, np.int32), lines
+                ids, numbers, lines, chars = [], [], [], 0
     if lines:
         yield np.array(ids, np.int64), np.array(numbers, np.int32), lines
 
 
+def _whole(batch: pa.RecordBatch) -> Iterator[tuple[int, str, None]]:
+    return ((doc_id, text.as_py(), None) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]))
+
+
 def shingle_rarity(docs: DataFrame) -> np.ndarray:
     """How common shingles are over all documents, as the logarithm of hashed counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = WordHashes(), np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
-            for _, _, lines in _chunks(batch):
+            for _, _, lines in _chunks(_whole(batch)):
                 shingles, _ = line_shingles(lines, hashes)
                 total += np.bincount((shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
         slots = total.reshape(256, -1)
@@ -111,8 +122,8 @@ def _lines(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for ids, numbers, lines in _chunks(batch):
-                shingles, line = ordered_sets(*line_shingles(lines, hashes), rarity)
+            for ids, numbers, lines in _chunks(_whole(batch)):
+                shingles, line = ordered_sets(lines, hashes, rarity)
                 if not len(line):
                     continue
                 start = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
@@ -133,18 +144,17 @@ def _sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["lines"]):
-                split = text.split("\n")
-                shingles, line = ordered_sets(*line_shingles([split[i] for i in wanted], hashes), rarity)
-                cuts = np.searchsorted(line, np.arange(1, len(wanted)))
-                yield pd.DataFrame({"doc_id": doc_id, "line": wanted,
+            for ids, numbers, lines in _chunks(zip(batch["doc_id"], batch["text"], batch["lines"])):
+                shingles, line = ordered_sets(lines, hashes, rarity)
+                cuts = np.searchsorted(line, np.arange(1, len(lines)))
+                yield pd.DataFrame({"doc_id": ids, "line": numbers,
                                     "shingles": [part.tobytes() for part in np.split(shingles, cuts)]})
 
     return docs.mapInPandas(describe, "doc_id long, line int, shingles binary")
 
 
 def earlier_matches(group: pd.DataFrame, threshold: float = THRESHOLD) -> list[tuple[int, int]]:
-    """For lines of one prefix shingle in order, those that match an earlier one, and that one.
+    """For lines that share prefix shingles, in order, those that match an earlier one, and that one.
 
     Each line stops at its first match, so a group of many versions of one line costs little.
     """
@@ -178,28 +188,33 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     rarity = shingle_rarity(docs)
     lines = written(_lines(docs, rarity, threshold), "lines")
     # Lines with equal sets match whatever the threshold; only the first goes on.
-    firsts = lines.groupBy("signature").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    copies = lines.select("doc_id", "line", "signature").join(firsts, "signature").where(
+    by_signature = lines.groupBy("signature")
+    copies = lines.select("doc_id", "line", "signature").join(
+        by_signature.agg(F.min(F.struct("doc_id", "line")).alias("first")), "signature").where(
         F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
-    sources = firsts.select("first.*").join(lines, ["doc_id", "line"])
+    sources = by_signature.agg(F.min(F.struct("doc_id", "line", "size", "prefix")).alias("first")).select("first.*")
+    # Shingles that the same lines share are one group: comparing these lines once is enough.
+    sharing = Window.partitionBy("shingle")
     shared = (
         sources.select("doc_id", "line", "size", F.posexplode("prefix").alias("place", "shingle"))
-        .withColumn("sharing", F.count("*").over(Window.partitionBy("shingle"))).where("sharing > 1").drop("sharing")
+        .withColumn("sharing", F.count("*").over(sharing))
+        .withColumn("group", F.bit_xor(F.xxhash64("doc_id", "line")).over(sharing)).where("sharing > 1")
+        .groupBy("doc_id", "line", "size", "group").agg(F.min("place").alias("place"))
     )
     shared = written(shared, "shared")
     wanted = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
     sets = _sets(docs.join(wanted, "doc_id"), rarity)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, ["shingle", "cell"]):
-            for _, group in rows.groupby(["shingle", "cell"], sort=False):
+        for rows in whole_groups(batches, ["group", "cell"]):
+            for _, group in rows.groupby(["group", "cell"], sort=False):
                 later = [i for i, _ in earlier_matches(group, threshold)]
                 if later:
                     yield group.iloc[later][["doc_id", "line"]]
 
     near = (
-        in_cells(shared, "shingle", "doc_id", GROUP_ROWS).join(sets, ["doc_id", "line"])
-        .repartition("shingle", "cell").sortWithinPartitions("shingle", "cell", "doc_id", "line")
+        in_cells(shared, "group", "doc_id", GROUP_ROWS).join(sets, ["doc_id", "line"])
+        .repartition("group", "cell").sortWithinPartitions("group", "cell", "doc_id", "line")
         .mapInPandas(compare, "doc_id long, line int")
     )
     matched = written(near.distinct(), "near_lines")

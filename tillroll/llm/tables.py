@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 from tillroll.session import work_folder
 
 
+# Spark then deletes the shuffle files of a query when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet in the shared work folder and read it back.
 
-    This cuts the lineage: a lost executor repeats only what follows the written table.
+    This cuts the lineage: a lost executor repeats only what follows the written table, and
+    the shuffles that led to it no longer take up disk.
     """
-    folder = work_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark, folder = df.sparkSession, work_folder(df.sparkSession, name)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def split_points(values: list, pieces: int) -> list:
