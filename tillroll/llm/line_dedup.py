@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.tables import in_cells, whole_groups, written
 
@@ -26,17 +25,30 @@ THRESHOLD = 0.8
 # Shingles are counted by a hash of this many values, whatever the size of the corpus.
 RARITY_BITS = 20
 # Text and lines that are split into shingles at a time.
-CHUNK_CHARS, CHUNK_LINES = 1 << 20, 1 << 12
+CHUNK_CHARS, CHUNK_LINES = 1 << 18, 1 << 12
 GROUP_ROWS = 2000
 LINES = "doc_id long, line int, size int, signature long, prefix array<long>"
 
 
-class WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        self[word] = value = xxh3_64_intdigest(word)
-        return value
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2 ** 64."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.multiply.accumulate(np.full(n, factor, np.uint64)) for factor in (base, pow(base, -1, 1 << 64)))
+
+
+def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of the lines, A-Z in lower case, and the line of each.
+
+    A word's hash is a polynomial of its bytes, taken from running sums over all bytes.
+    """
+    data = np.frombuffer(("\n".join(lines) + "\n").encode("utf-8", "replace").lower(), np.uint8)
+    powers, inverses = _powers(1 << max(19, len(data).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(data * powers[:len(data)], dtype=np.uint64)))
+    bounds = np.flatnonzero(np.diff((data > 32).view(np.int8), prepend=0))
+    starts, ends = bounds[::2], bounds[1::2]
+    hashes = (sums[ends] - sums[starts]) * inverses[starts]
+    return hashes ^ hashes >> np.uint64(32), np.cumsum(data == 10)[starts]
 
 
 def prefix_size(size: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
@@ -44,13 +56,10 @@ def prefix_size(size: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
     return size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
 
 
-def line_shingles(lines: list[str], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def line_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all five-word shingles of the lines, and the line of each."""
-    words = [line.lower().split() for line in lines]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    codes = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.uint64, int(sizes.sum()))
+    codes, line = word_hashes(lines)
     n = max(0, len(codes) - SHINGLE_WORDS + 1)
-    line = np.repeat(np.arange(len(lines)), sizes)
     within = line[:n] == line[SHINGLE_WORDS - 1:]
     shingles = np.zeros(n, np.uint64)
     for i in range(SHINGLE_WORDS):
@@ -60,12 +69,12 @@ def line_shingles(lines: list[str], hashes: WordHashes) -> tuple[np.ndarray, np.
     return shingles[within], line[:n][within]
 
 
-def ordered_sets(lines: list[str], hashes: WordHashes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ordered_sets(lines: list[str], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's distinct shingles, from rare to common, and the line of each.
 
     A shingle is a number of 52 bits, rarity before hash, so that numbers sort by rarity.
     """
-    shingles, line = line_shingles(lines, hashes)
+    shingles, line = line_shingles(lines)
     common = rarity[shingles >> np.uint64(64 - RARITY_BITS)].astype(np.uint64)
     keys = np.sort(line.astype(np.uint64) << np.uint64(52) | common << np.uint64(44) | shingles >> np.uint64(20))
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
@@ -99,10 +108,10 @@ def _whole(batch: pa.RecordBatch) -> Iterator[tuple[int, str, None]]:
 def shingle_rarity(docs: DataFrame) -> np.ndarray:
     """How common shingles are over all documents, as the logarithm of hashed counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(1 << RARITY_BITS, np.int64)
+        total = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
             for _, _, lines in _chunks(_whole(batch)):
-                shingles, _ = line_shingles(lines, hashes)
+                shingles, _ = line_shingles(lines)
                 total += np.bincount((shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
         slots = total.reshape(256, -1)
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(256), pa.int32()), "counts": pa.array(list(slots))})
@@ -120,10 +129,9 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
 def _lines(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """Every line of five words or more: its size, a hash of its set, and its prefix."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for ids, numbers, lines in _chunks(_whole(batch)):
-                shingles, line = ordered_sets(lines, hashes, rarity)
+                shingles, line = ordered_sets(lines, rarity)
                 if not len(line):
                     continue
                 start = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
@@ -142,10 +150,9 @@ def _lines(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
 def _sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """The whole shingle set of the lines whose numbers are in the column `lines`."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
             for ids, numbers, lines in _chunks(zip(batch["doc_id"], batch["text"], batch["lines"])):
-                shingles, line = ordered_sets(lines, hashes, rarity)
+                shingles, line = ordered_sets(lines, rarity)
                 cuts = np.searchsorted(line, np.arange(1, len(lines)))
                 yield pd.DataFrame({"doc_id": ids, "line": numbers,
                                     "shingles": [part.tobytes() for part in np.split(shingles, cuts)]})
