@@ -6,24 +6,24 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import distinct_sorted_list, parse_utc_timestamp, weighted_score
-from tillroll.operators.core import min_max_normalize, sequence_number, top_k_per_group
+from tillroll.operators.core import join_lookup, min_max_normalize, sequence_number, top_k_per_group
 
 
 def test_sequence_number_matches_row_number_with_a_hot_key(spark):
     rng = random.Random(7)
     rows = []
     for i in range(3000):
-        # One key holds about half the rows, so range partitioning splits it across buckets.
+        # One key holds about half the rows, and is numbered in several stretches.
         key = "hot" if rng.random() < 0.5 else (None if rng.random() < 0.05 else f"k{rng.randint(0, 40)}")
         ts = None if rng.random() < 0.02 else rng.randint(0, 500)
         rows.append((key, ts, f"id{i:05d}"))
-    df = spark.createDataFrame(rows, "k string, ts int, id string").repartition(5)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    df = spark.createDataFrame(rows, "k string, ts int, id string").repartition(5).withColumn("extra", F.length("id"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = sequence_number(df, "k", [F.col("ts").asc_nulls_first(), F.col("id").asc()], "n")
+        got = sequence_number(df, "k", F.floor(F.col("ts") / 50), [F.col("ts").asc_nulls_first(), F.col("id").asc()], "n")
         got_rows = {(r["id"], r["n"]) for r in got.collect()}
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     w = Window.partitionBy("k").orderBy(F.col("ts").asc_nulls_first(), F.col("id").asc())
     want = df.where(F.col("k").isNotNull()).withColumn("n", F.row_number().over(w))
     assert got_rows == {(r["id"], r["n"]) for r in want.collect()}
@@ -71,17 +71,13 @@ def test_weighted_score_treats_null_as_zero(spark):
     assert out == [0.35, 0.125]
 
 
-def test_join_one_per_key_splits_hot_keys_without_changing_rows(spark):
-    from tillroll.operators.core import join_one_per_key
-
+def test_join_lookup_keeps_null_and_unknown_keys(spark):
     facts = spark.createDataFrame(
-        [("hot", i) for i in range(50)] + [("k1", 1), ("k2", 2), (None, 3), ("nobody", 4)]
-        + [("hot2", i) for i in range(20)],
-        "customer string, n int",
+        [("hot", str(i)) for i in range(50)] + [("k1", "1"), (None, "3"), (None, "4"), ("nobody", "4")],
+        "customer string, id string",
     )
-    lookup = spark.createDataFrame([("hot", "H"), ("hot2", "H2"), ("k1", "K1"), ("k2", "K2")],
-                                   "customer string, name string")
-    split = join_one_per_key(facts, lookup, "customer", hot_rows=10)
+    lookup = spark.createDataFrame([("hot", "H"), ("k1", "K1"), ("k2", "K2")], "customer string, name string")
+    got = join_lookup(facts, lookup, "customer", "id")
     plain = facts.join(lookup, "customer", "left")
-    assert sorted(map(tuple, split.select(*plain.columns).collect()), key=str) == \
-        sorted(map(tuple, plain.collect()), key=str)
+    assert got.columns == plain.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

@@ -3,11 +3,11 @@
 Each takes column names as arguments, so the retail models stay declarative and
 Catalyst plans the whole chain.  Two concerns recur:
 
-* Broadcasting: only a side whose row count is checked against a bound is hinted;
-  beyond the bound the join falls back to a shuffle join.
+* Broadcasting: no side is hinted.  Spark broadcasts a side whose real size is small and
+  splits skewed partitions of the other joins.
 * Skew: a single key (one customer, one store, one product) may hold a third of all
   rows.  Grouping relies on partial (map-side) aggregation; ordered numbering within a
-  key uses range partitioning so a hot key is split across many tasks.
+  key splits it by a second column, so a hot key is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,28 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest catalogue we broadcast.  Menus, shops and bill-of-materials links are small
-# business catalogues; a side over this many rows is joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-_checked_sizes: dict[tuple, int] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint `df` for broadcast only after checking it has at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows, so it stays cheap for a large side,
-    which is then left to a shuffle join.  A result is remembered for the same plan
-    over the same input files, so a catalogue used by several joins is counted once.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
-           tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _checked_sizes:
-        _checked_sizes[key] = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if _checked_sizes[key] <= max_rows else df
-
-
 def once_per_id(df: DataFrame) -> DataFrame:
     """Keep one row per id, for tables whose rows with equal ids are exact copies.
 
@@ -53,59 +31,32 @@ def once_per_id(df: DataFrame) -> DataFrame:
 def sequence_number(
     df: DataFrame,
     key: str,
+    part: Column,
     order_by: Sequence[Column],
     out: str,
 ) -> DataFrame:
     """Number rows 1, 2, ... within `key` in the order `order_by` (must be a total order).
 
-    A plain `row_number()` window puts every row of a key into one task, which fails
-    when one key holds a large share of the data.  Instead rows are range-partitioned
-    on (key, order), so a hot key is cut into consecutive buckets on many tasks:
-
-    1. number rows inside each (key, bucket);
-    2. per bucket, keep only its last key and that key's row count (one row per
-       bucket, so a table bounded by the partition count);
-    3. a key continuing from earlier buckets gets the sum of its counts there as an
-       offset; the offset table has at most one row per bucket and is broadcast.
+    `part` cuts a key's rows into consecutive stretches, such as the day of a time: it must
+    never fall along the order, and its nulls come first.  Rows are numbered within each
+    stretch, and the number of rows in earlier stretches is added.  No task holds all rows of
+    a key, and the result depends on values alone, however often Spark evaluates it.
 
     Rows with a null key are dropped; callers add them back when they need them.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    ranged = keyed.repartitionByRange(F.col(key).asc(), *order_by).withColumn(
-        "_seq_bucket", F.spark_partition_id()
+    keyed = df.where(F.col(key).isNotNull()).withColumn("_part", part)
+    stretches = keyed.groupBy(F.col(key).alias("_key"), F.col("_part").alias("_stretch")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("_key").orderBy(F.col("_stretch").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = stretches.withColumn("_earlier", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    within = Window.partitionBy(key, "_part").orderBy(*order_by)
+    return (
+        keyed.withColumn(out, F.row_number().over(within))
+        .join(offsets, (F.col(key) == F.col("_key")) & F.col("_part").eqNullSafe(F.col("_stretch")))
+        .withColumn(out, (F.col(out) + F.col("_earlier")).cast("bigint"))
+        .drop("_part", "_key", "_stretch", "_earlier")
     )
-    w = Window.partitionBy(key, "_seq_bucket").orderBy(*order_by)
-    local = ranged.withColumn("_seq_local", F.row_number().over(w))
-
-    buckets = local.groupBy("_seq_bucket").agg(
-        F.min(key).alias("_first_key"),
-        F.max(F.struct(F.col(key), F.col("_seq_local"))).alias("_last"),
-    )
-    chain = Window.partitionBy("_last_key").orderBy("_seq_bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ordered = Window.orderBy("_seq_bucket")
-    offsets = (
-        buckets.select(
-            "_seq_bucket",
-            "_first_key",
-            F.col(f"_last.{key}").alias("_last_key"),
-            F.col("_last._seq_local").alias("_last_count"),
-        )
-        .withColumn("_carried", F.sum("_last_count").over(chain))
-        .withColumn("_prev_last_key", F.lag("_last_key").over(ordered))
-        .withColumn("_prev_carried", F.lag("_carried").over(ordered))
-        .where(F.col("_prev_last_key") == F.col("_first_key"))
-        .select(
-            F.col("_seq_bucket"),
-            F.col("_first_key").alias(key),
-            F.col("_prev_carried").alias("_seq_offset"),
-        )
-    )
-    numbered = local.join(F.broadcast(offsets), [key, "_seq_bucket"], "left")
-    return numbered.withColumn(
-        out, (F.col("_seq_local") + F.coalesce(F.col("_seq_offset"), F.lit(0))).cast("bigint")
-    ).drop("_seq_bucket", "_seq_local", "_seq_offset")
 
 
 def share_of_total(value: Column, partition: Sequence[str]) -> Column:
@@ -118,22 +69,17 @@ def min_max_normalize(
     df: DataFrame,
     partition: Sequence[str],
     features: dict[str, str],
-    partitions_are_catalogue: bool = False,
 ) -> DataFrame:
     """Add `(x - min) / (max - min)` per partition for each feature, as doubles.
 
     The result is null when max equals min or x is null.  Extremes come from a grouped
     aggregate (map-side combined) joined back, so no task has to hold a whole
-    partition.  The extremes table has one row per partition key; when the keys come
-    from a size-checked catalogue (shops, products) pass `partitions_are_catalogue` and
-    it is broadcast, so the join back never shuffles the rows by a few hot keys.
+    partition.
     """
     aggs = []
     for source in features:
         aggs += [F.min(source).alias(f"_min_{source}"), F.max(source).alias(f"_max_{source}")]
     extremes = df.groupBy(*partition).agg(*aggs)
-    if partitions_are_catalogue:
-        extremes = F.broadcast(extremes)
     joined = df.join(extremes, list(partition), "left")
     for source, target in features.items():
         lo, hi = F.col(f"_min_{source}"), F.col(f"_max_{source}")
@@ -158,36 +104,13 @@ def top_k_per_group(
     )
 
 
-# A key holding more fact rows than this is treated as hot: more than one task should
-# comfortably process, so its rows are kept out of the shuffle join.
-HOT_KEY_ROWS = 1_000_000
-
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_nulls_by: str) -> DataFrame:
+    """Left join to a lookup table with one row per key, sending null keys to all tasks.
 
-def join_one_per_key(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    hot_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join fact rows (many per key) to a lookup table (one row per key), splitting hot keys.
-
-    A shuffle join sends every row of a key to one task, so one customer with a third
-    of all orders would stall it.  Keys with more than `hot_rows` fact rows are found by
-    a map-side combined count; there are at most (fact rows / hot_rows) of them.  Their
-    lookup rows are broadcast, after a size check, and joined where the facts lie; all
-    other keys take the usual shuffle join.  Beyond `max_hot_keys` hot keys the plain
-    join is used and AQE's skew-join splitting takes over.
+    Rows with a null key match nothing, so they are dealt out by `spread_nulls_by` instead of
+    meeting in one task.  Both columns are text.  Spark splits the partition of a key that
+    holds a large share of the rows.
     """
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_rows).select(key)
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0 or n_hot > max_hot_keys:
-        return facts.join(lookup, key, how)
-    hot_keys = F.broadcast(hot.withColumn("_hot_key", F.lit(True)))
-    tagged = facts.join(hot_keys, key, "left")
-    hot_facts = tagged.where(F.col("_hot_key")).drop("_hot_key")
-    cold_facts = tagged.where(F.col("_hot_key").isNull()).drop("_hot_key")
-    hot_lookup = F.broadcast(lookup.join(hot.hint("broadcast"), key, "left_semi"))
-    return hot_facts.join(hot_lookup, key, how).unionByName(cold_facts.join(lookup, key, how))
+    dealt = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(spread_nulls_by)))
+    keyed = lookup.withColumnRenamed(key, "_key")
+    return facts.join(keyed, dealt == F.col("_key"), "left").drop("_key")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, ratio_dec9
-from tillroll.operators.core import bounded_broadcast
 
 
 def product_sales_daily(sales: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def store_profit_vs_revenue(sales: DataFrame) -> DataFrame:
 
 
 def profit_by_perishability(sales: DataFrame, products: DataFrame) -> DataFrame:
-    flags = bounded_broadcast(products.select("sku", "has_perishable_supply"))
+    flags = products.select("sku", "has_perishable_supply")
     agg = sales.join(flags, "sku", "left").groupBy("has_perishable_supply").agg(
         F.count(F.lit(1)).cast("bigint").alias("units_sold"),
         F.sum("product_price").cast(MONEY).alias("revenue"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, days_between
-from tillroll.operators.core import bounded_broadcast, join_one_per_key
+from tillroll.operators.core import join_lookup
 from tillroll.plans import funnel, staging
 from tillroll.sources.raw import RawSources
 
@@ -87,7 +87,7 @@ def fct_orders(raw: RawSources) -> DataFrame:
     orders = staging.orders_once(raw.orders)
     items = staging.items_once(raw.items)
     prices = staging.stg_products(raw.products).select("sku", "product_price")
-    item_stats = items.join(bounded_broadcast(prices), "sku", "left").groupBy("order_id").agg(
+    item_stats = items.join(prices, "sku", "left").groupBy("order_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("item_count"),
         F.sum("product_price").cast(MONEY).alias("item_value"),
     )
@@ -97,9 +97,8 @@ def fct_orders(raw: RawSources) -> DataFrame:
     customers = staging.stg_customers(raw.customers)
     stores = staging.stg_stores(raw.stores).select("store_id", "store_name")
     with_items = orders.join(item_stats, "order_id", "left").join(numbers, "order_id", "left")
-    # Customer names: one busy account may hold a large share of orders.
-    out = join_one_per_key(with_items, customers, "customer_id").join(
-        bounded_broadcast(stores), "store_id", "left"
+    out = join_lookup(with_items, customers, "customer_id", spread_nulls_by="order_id").join(
+        stores, "store_id", "left"
     )
     return out.select(
         "order_id", "customer_id", "customer_name", "store_id", "store_name", "ordered_at",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import days_between
-from tillroll.operators.core import bounded_broadcast, sequence_number
+from tillroll.operators.core import sequence_number
 from tillroll.plans import staging
 from tillroll.sources.raw import RawSources
 
@@ -21,10 +21,10 @@ def number_customer_orders(orders: DataFrame) -> DataFrame:
     """Staged orders (once per id) of known customers with `customer_order_number`.
 
     Numbering is skew-safe: a customer with a huge order history (a shared corporate
-    account) is split across tasks instead of landing in one window partition.
+    account) is numbered day by day instead of landing in one window partition.
     """
     return sequence_number(
-        orders, "customer_id", order_sequence(), "customer_order_number"
+        orders, "customer_id", F.to_date("ordered_at"), order_sequence(), "customer_order_number"
     )
 
 
@@ -45,10 +45,10 @@ def customer_order_sequence(raw: RawSources) -> DataFrame:
 def basket_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """(order_id, sku, units) for SKUs that exactly match a product.
 
-    Items are expected once per id.  The product check is a broadcast semi-join on the
-    menu, and units are a map-side combined count per (order, SKU).
+    Items are expected once per id.  The product check is a semi-join on the menu, and
+    units are a map-side combined count per (order, SKU).
     """
-    known = items.join(bounded_broadcast(products.select("sku")), "sku", "left_semi")
+    known = items.join(products.select("sku"), "sku", "left_semi")
     return known.groupBy("order_id", "sku").agg(F.count(F.lit(1)).cast("bigint").alias("units"))
 
 
@@ -59,7 +59,7 @@ def order_baskets(raw: RawSources) -> DataFrame:
     lines = basket_lines(staging.items_once(raw.items), products)
     return (
         lines.join(orders, "order_id")
-        .join(bounded_broadcast(products), "sku")
+        .join(products, "sku")
         .select("order_id", "customer_id", "ordered_at", "sku", "product_name", "product_type", "units")
     )
 
@@ -130,7 +130,7 @@ def with_product_names(df: DataFrame, products: DataFrame, sides=("previous", "n
             F.col("product_name").alias(f"{side}_product_name"),
             F.col("product_type").alias(f"{side}_product_type"),
         )
-        out = out.join(bounded_broadcast(named), f"{side}_product_sku", "left")
+        out = out.join(named, f"{side}_product_sku", "left")
     return out
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, days_between
-from tillroll.operators.core import bounded_broadcast, join_one_per_key, top_k_per_group
+from tillroll.operators.core import top_k_per_group
 from tillroll.plans import funnel
 
 
@@ -125,7 +125,7 @@ def order_snapshots(orders: DataFrame, items: DataFrame, horizon_days: int = 30)
     neighbours = numbered.join(prev, ["customer_id", "customer_order_number"], "left").join(
         nxt, ["customer_id", "customer_order_number"], "left"
     )
-    snap = join_one_per_key(neighbours, first, "customer_id").join(counts, "order_id", "left")
+    snap = neighbours.join(first, "customer_id", "left").join(counts, "order_id", "left")
     snap = _one_row_join(snap, end)
     gap_next = days_between(F.col("_next_date"), F.col("order_date"))
     label = (
@@ -201,7 +201,7 @@ def next_product_recommender(orders: DataFrame, items: DataFrame, products: Data
                              funnel_pairs: DataFrame, k: int = 5) -> DataFrame:
     scores = next_product_scores(orders, items, products, funnel_pairs)
     top = top_k_per_group(scores, ["customer_id"], [F.col("score").desc(), F.col("sku").asc()], k, "recommendation_rank")
-    names = bounded_broadcast(products.select("sku", "product_name", "product_type"))
+    names = products.select("sku", "product_name", "product_type")
     return top.join(names, "sku", "left").select(
         "customer_id", "recommendation_rank", "sku", "product_name", "product_type", "score"
     )

@@ -102,10 +102,8 @@ def scored_pairs(
         )
         .where(F.col("promotion_pair_type").isNotNull())
     )
-    # One row of extremes per store; stores passed the catalogue size check upstream.
     normalized = min_max_normalize(
         candidates, ["store_id"], {src: name for src, (name, _) in weights.items()},
-        partitions_are_catalogue=True,
     )
     score = weighted_score([(F.col(name), w) for name, w in weights.values()])
     return normalized.withColumn("recommendation_score", score)

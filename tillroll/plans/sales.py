@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import DEC9, MONEY, ratio_dec9
-from tillroll.operators.core import bounded_broadcast
 from tillroll.plans import staging
 from tillroll.sources.raw import RawSources
 
@@ -42,9 +41,9 @@ def enrich_items(
     """
     sold = (
         items.join(orders, "order_id")
-        .join(bounded_broadcast(products), "sku")
-        .join(bounded_broadcast(stores), "store_id")
-        .join(bounded_broadcast(unit_cost), "sku", "left")
+        .join(products, "sku")
+        .join(stores, "store_id")
+        .join(unit_cost, "sku", "left")
     )
     price = F.col("product_price")
     profit = (price - F.col("total_supply_cost")).cast(MONEY)

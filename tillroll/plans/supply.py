@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, distinct_sorted_list
-from tillroll.operators.core import bounded_broadcast, share_of_total
+from tillroll.operators.core import share_of_total
 
 SUPPLY_DISTRIBUTION_COLUMNS = [
     "store_id", "store_name", "supply_id", "supply_name", "is_perishable",
@@ -25,7 +25,7 @@ def store_supply_usage_from(sales: DataFrame, supplies: DataFrame) -> DataFrame:
     The bill of materials is a broadcast catalogue, so the fan-out needs no shuffle.
     """
     links = supplies.select("sku", "supply_id", "supply_name", "is_perishable", "supply_cost")
-    return sales.join(bounded_broadcast(links), "sku").select(
+    return sales.join(links, "sku").select(
         "store_id", "store_name", "order_id", "item_id", "sku", "product_name",
         "product_type", "supply_id", "supply_name", "is_perishable", "supply_cost",
         F.lit(1).cast("bigint").alias("estimated_supply_unit_count"),
@@ -56,7 +56,6 @@ def store_supply_distribution_from(
     links = supplies.select("sku", "supply_id", "supply_name", "is_perishable", "supply_cost")
     if perishable_only:
         links = links.where(F.col("is_perishable"))
-    links = bounded_broadcast(links)
     usage = store_sku_units(sales).join(links, "sku")
     keys = ["store_id", "supply_id", "supply_name", "is_perishable"]
     per_supply = usage.groupBy(*keys).agg(
@@ -101,9 +100,7 @@ def store_supply_distribution_from(
 
 def supply_usage_daily_from(sales: DataFrame, supplies: DataFrame) -> DataFrame:
     """Daily supply units, cost and products per store, fanned out after pre-aggregation."""
-    links = bounded_broadcast(
-        supplies.select("sku", "supply_id", "supply_name", "is_perishable", "supply_cost")
-    )
+    links = supplies.select("sku", "supply_id", "supply_name", "is_perishable", "supply_cost")
     daily = store_sku_units(sales, ("order_date",)).join(links, "sku")
     return daily.groupBy("order_date", "store_id", "supply_id", "supply_name", "is_perishable").agg(
         F.sum("units").cast("bigint").alias("units_used"),

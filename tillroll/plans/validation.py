@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, parse_utc_timestamp
-from tillroll.operators.core import bounded_broadcast, once_per_id
+from tillroll.operators.core import once_per_id
 from tillroll.plans import staging
 
 
@@ -24,7 +24,7 @@ def reasons_column(rules: Sequence[tuple[str, Column]]) -> Column:
 
 def order_rules(orders: DataFrame, store_ids: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """Raw orders tagged with whether their store exists, and the order rules."""
-    known = bounded_broadcast(store_ids.select(F.col("id").alias("store_id")).distinct()).withColumn(
+    known = store_ids.select(F.col("id").alias("store_id")).distinct().withColumn(
         "_known_store", F.lit(True)
     )
     tagged = orders.join(known, "store_id", "left")
@@ -67,7 +67,7 @@ def validate_items(
     order_ids = raw_orders.select(F.col("id").alias("order_id")).distinct().withColumn(
         "_known_order", F.lit(True)
     )
-    skus = bounded_broadcast(raw_products.select("sku").distinct()).withColumn("_known_sku", F.lit(True))
+    skus = raw_products.select("sku").distinct().withColumn("_known_sku", F.lit(True))
     tagged = items.join(order_ids, "order_id", "left").join(skus, "sku", "left")
     rules = [
         ("null_sku", F.col("sku").isNull()),
@@ -88,7 +88,7 @@ def order_total_reconciliation(
     """Orders whose recorded subtotal differs from the list prices of their items."""
     orders = staging.orders_once(raw_orders)
     items = staging.items_once(raw_items)
-    prices = bounded_broadcast(staging.stg_products(raw_products).select("sku", "product_price"))
+    prices = staging.stg_products(raw_products).select("sku", "product_price")
     per_order = items.join(prices, "sku", "left").groupBy("order_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("item_count"),
         F.count_if(F.col("product_price").isNull()).cast("bigint").alias("unknown_sku_items"),
