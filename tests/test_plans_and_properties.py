@@ -27,6 +27,20 @@ def test_item_scan_reads_only_needed_columns(spark, sf0001):
     assert supplies_scan and all("name:" not in line for line in supplies_scan)
 
 
+def test_sales_shuffle_items_once_and_read_no_amounts(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.sales_enriched(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    orders_scan = [line for line in plan.splitlines() if "raw_orders.parquet" in line]
+    assert orders_scan and all("order_total:" not in line for line in orders_scan)
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "raw_items.parquet" in line)
+    join = max(i for i in range(scan) if "SortMergeJoin [order_id" in lines[i])
+    assert sum("Exchange hashpartitioning" in line for line in lines[join:scan]) == 1
+
+
 def test_units_and_transitions_add_up(spark, sf001):
     sales = jobs.sales_enriched(spark, sf001)
     perf = jobs.store_product_performance(spark, sf001)

@@ -7,9 +7,13 @@ the caller acts on the returned DataFrame, except where a job must write tables.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import order_date_of
 from tillroll.plans import (
     analytics,
     approximate,
@@ -19,6 +23,7 @@ from tillroll.plans import (
     dimensions,
     funnel,
     predictive,
+    promotions,
     quality,
     recommendations,
     reports,
@@ -28,9 +33,10 @@ from tillroll.plans import (
     transition_rank,
     validation,
 )
-from tillroll.session import work_folder
+from tillroll.session import checkpoint_root, stored, work_folder
 from tillroll.sources import sinks
 from tillroll.sources.raw import RawSources, scan_raw_sources as _scan
+from tillroll.sources.schemas import RAW_SCHEMAS
 
 
 def _raw(spark: SparkSession, folder: str) -> RawSources:
@@ -38,15 +44,20 @@ def _raw(spark: SparkSession, folder: str) -> RawSources:
 
 
 class Models:
-    """Lazily built models of one dataset, each built once and shared by later models."""
+    """Lazily built models of one dataset, each built once and shared by later models.
+
+    With `store`, models that several others read are written to the work folder when first
+    asked for; otherwise all become part of one plan.
+    """
 
-    def __init__(self, raw: RawSources):
+    def __init__(self, raw: RawSources, store: bool = False):
         self.raw = raw
+        self._store = store
         self._cache: dict[str, DataFrame] = {}
 
-    def _get(self, name, build):
+    def _get(self, name, build, shared=False):
         if name not in self._cache:
-            self._cache[name] = build()
+            self._cache[name] = stored(build(), name) if shared and self._store else build()
         return self._cache[name]
 
     @property
@@ -59,7 +70,13 @@ class Models:
 
     @property
     def orders(self) -> DataFrame:
-        return self._get("orders", lambda: staging.orders_once(self.raw.orders))
+        """Orders without their amounts."""
+        return self._get("orders", lambda: staging.orders_once(self.raw.orders, amounts=False))
+
+    @property
+    def order_amounts(self) -> DataFrame:
+        """Orders with their amounts."""
+        return self._get("order_amounts", lambda: staging.orders_once(self.raw.orders))
 
     @property
     def items(self) -> DataFrame:
@@ -67,12 +84,12 @@ class Models:
 
     @property
     def sales(self) -> DataFrame:
-        return self._get("sales", lambda: sales.sales_enriched(self.raw))
+        return self._get("sales", lambda: sales.sales_enriched(self.raw), shared=True)
 
     @property
     def performance(self) -> DataFrame:
         return self._get(
-            "performance", lambda: sales.store_product_performance_from(self.sales)
+            "performance", lambda: sales.store_product_performance_from(self.sales), shared=True
         )
 
     @property
@@ -80,12 +97,13 @@ class Models:
         return self._get(
             "transitions",
             lambda: funnel.transitions_from(self.orders, self.items, self.products),
+            shared=True,
         )
 
     @property
     def funnel(self) -> DataFrame:
         return self._get(
-            "funnel", lambda: funnel.product_funnel_from(self.transitions, self.products)
+            "funnel", lambda: funnel.product_funnel_from(self.transitions, self.products), shared=True
         )
 
     @property
@@ -95,6 +113,7 @@ class Models:
             lambda: recommendations.store_product_pair_recommendations_from(
                 self.performance, self.funnel
             ),
+            shared=True,
         )
 
     @property
@@ -137,8 +156,8 @@ class Models:
         )
 
 
-def models(spark: SparkSession, folder: str) -> Models:
-    return Models(_raw(spark, folder))
+def models(spark: SparkSession, folder: str, store: bool = False) -> Models:
+    return Models(_raw(spark, folder), store)
 
 
 # --- sources and staging -------------------------------------------------------------
@@ -257,11 +276,13 @@ def report_funnel_top_next_products(spark: SparkSession, folder: str) -> DataFra
 # --- data checks ---------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_not_null(models(spark, folder).named_models())
+    return quality.check_not_null(models(spark, folder, store=True).named_models())
 
 
 def check_expression_is_true(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_expression_is_true(models(spark, folder).named_models())
+    m = models(spark, folder, store=True)
+    return quality.check_expression_is_true(
+        {"product_funnel": m.funnel, "store_product_pair_recommendations": m.recommendations})
 
 
 def check_transitions_present(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,12 +290,12 @@ def check_transitions_present(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    m = models(spark, folder)
+    m = models(spark, folder, store=True)
     return quality.data_quality_report(m.named_models(), m.transitions)
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
-    m = models(spark, folder)
+    m = models(spark, folder, store=True)
     raw = m.raw
     return quality.check_unique_keys([
         ("raw_customers", raw.customers, ["id"]),
@@ -363,6 +384,20 @@ def store_product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def promotion_pair_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of recommended pairs before and after a promotion start."""
+    m = models(spark, folder, store=True)
+    return promotions.promotion_pair_lift(m.sales, m.recommendations)
+
+
+def recommendation_backtest(spark: SparkSession, folder: str, cut_off: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Recommendations from orders before `cut_off` against purchases from then on."""
+    m = models(spark, folder)
+    earlier = m.raw.orders.where(order_date_of(F.col("ordered_at")) < F.lit(cut_off))
+    recommended = Models(replace(m.raw, orders=earlier)).recommendations
+    return promotions.recommendation_backtest(recommended, m.orders, m.items, m.products, cut_off)
+
+
 # --- customers -----------------------------------------------------------------------
 
 def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,6 +417,11 @@ def repeat_buyer_type_preference(spark: SparkSession, folder: str) -> DataFrame:
     return customers.repeat_buyer_type_preference(m.orders, m.sales)
 
 
+def first_basket_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return customers.first_basket_repeat_rate(m.orders, m.items, m.products)
+
+
 # --- validation ----------------------------------------------------------------------
 
 def validate_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,9 +454,8 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def publish_model(spark: SparkSession, folder: str, dataset: str = "marts") -> DataFrame:
     """Publish store_product_performance under `dataset` and read it back by name."""
     location = work_folder(spark, f"publish_{dataset}")
-    performance = models(spark, folder).performance
-    sinks.publish_model(performance, "store_product_performance", dataset, location)
-    return sinks.publish_model(performance, "store_product_performance", dataset, location)
+    return sinks.publish_model(
+        models(spark, folder).performance, "store_product_performance", dataset, location)
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,7 +468,7 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Write sales_enriched by order month, rewrite the latest months, read all back."""
-    sales_df = models(spark, folder).sales
+    sales_df = stored(models(spark, folder).sales, "sales")
     out = work_folder(spark, "sales_by_month")
     sinks.write_by_month(sales_df, out)
     latest = sales_df.agg(F.max("order_date").alias("d")).collect()[0]["d"]
@@ -440,8 +479,14 @@ def write_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_model_build(spark: SparkSession, folder: str, dataset: str = "analytics") -> DataFrame:
-    """Build, publish and check every model into a fresh location; rows per model."""
-    location = work_folder(spark, f"build_{dataset}")
+    """Build, publish and check every model; rows per model.
+
+    Builds of unchanged raw files share a location, so one that was stopped is resumed.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option(
+        "recursiveFileLookup", True).load([f"{folder}/{name}.parquet" for name in RAW_SCHEMAS])
+    state = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    location = f"{checkpoint_root(spark)}/tillroll/build_{dataset}_{state}"
     return build.full_model_build(spark, _raw(spark, folder), dataset, location)
 
 
@@ -479,7 +524,7 @@ def approx_funnel_customer_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approximate.approx_order_value_quantiles(models(spark, folder).orders)
+    return approximate.approx_order_value_quantiles(models(spark, folder).order_amounts)
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,12 +540,12 @@ def store_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return predictive.customer_segments(staging.stg_customers(m.raw.customers), m.orders, m.sales)
+    return predictive.customer_segments(staging.stg_customers(m.raw.customers), m.order_amounts, m.sales)
 
 
 def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return predictive.repeat_purchase_propensity(staging.stg_customers(m.raw.customers), m.orders, m.items)
+    return predictive.repeat_purchase_propensity(staging.stg_customers(m.raw.customers), m.order_amounts, m.items)
 
 
 def next_product_recommender(spark: SparkSession, folder: str) -> DataFrame:
@@ -510,3 +555,17 @@ def next_product_recommender(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return predictive.store_product_demand_forecast(models(spark, folder).sales)
+
+
+def supply_reorder_plan(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Perishable supplies to have in each store on the 14 days after `as_of`.
+
+    Later sales are ignored; the default is the last date with a sale.
+    """
+    m = models(spark, folder)
+    if as_of is not None:
+        earlier = F.coalesce(order_date_of(F.col("ordered_at")) <= F.lit(as_of), F.lit(True))
+        m = Models(replace(m.raw, orders=m.raw.orders.where(earlier)))
+    m = Models(m.raw, store=True)
+    forecast = stored(predictive.store_product_demand_forecast(m.sales, as_of=as_of), "forecast")
+    return supply.supply_reorder_plan(m.supply_distribution(True), forecast, m.supplies)

@@ -4,20 +4,19 @@ declared data checks.
 
 Reading each model back from its published table cuts the lineage, so a lost
 executor recomputes at most one model, and a stopped build can resume from the first
-model without a completion marker.
+model that was not completely written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillroll.operators.core import once_per_id
 from tillroll.plans import funnel, quality, recommendations, sales, staging, supply
 from tillroll.sources.raw import RawSources
-from tillroll.sources.sinks import publish_model, read_published
+from tillroll.sources.sinks import name_version, publications, publish_model, write_version
 
 # Published models in build order.
 MODEL_ORDER = [
@@ -26,6 +25,7 @@ MODEL_ORDER = [
     "store_product_performance", "product_funnel", "store_product_pair_recommendations",
     "store_supply_distribution",
 ]
+REPORT = "data_quality_report"
 
 
 def _builders(raw: RawSources, get: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
@@ -78,17 +78,15 @@ def _builders(raw: RawSources, get: Callable[[str], DataFrame]) -> dict[str, Cal
     }
 
 
-def _state_path(location: str, name: str) -> str:
-    return f"{location.rstrip('/')}/_build_state/{name}"
-
-
-def _published_count(spark: SparkSession, location: str, name: str) -> int | None:
-    """Row count recorded when `name` was last published completely, or None."""
-    try:
-        rows = spark.read.json(_state_path(location, name)).collect()
-    except AnalysisException:
-        return None
-    return int(rows[0]["row_count"]) if rows else None
+def _unfinished(spark: SparkSession, location: str) -> dict[str, Row]:
+    """Models that a stopped build published; a build ends with its data-quality report."""
+    found: dict[str, Row] = {}
+    for record in publications(spark, location):
+        if record["model_name"] == REPORT:
+            found = {}
+        else:
+            found[record["model_name"]] = record
+    return found
 
 
 def full_model_build(
@@ -96,29 +94,25 @@ def full_model_build(
 ) -> DataFrame:
     """Build and publish all models, then the data-quality report.
 
-    With `resume`, models whose publication was recorded as complete are reused and the
-    build continues from the first unpublished one; without it every model is rebuilt.
-    Publishing overwrites, so either way each table holds exactly one build's rows.
-    Returns (model_name, row_count) per model.
+    With `resume`, a build under `location` that was stopped goes on from its first
+    unpublished model; after a finished one, or without `resume`, every model is built anew.
+    Models read the versions of their own build, so other builds that use the same names
+    never mix in.  Returns (model_name, row_count) per model.
     """
+    built = _unfinished(spark, location) if resume else {}
+
     def get(name: str) -> DataFrame:
-        return read_published(spark, name, dataset, location)
+        return spark.read.parquet(built[name]["version"])
 
     builders = _builders(raw, get)
-    counts = {}
     for name in MODEL_ORDER:
-        recorded = _published_count(spark, location, name) if resume else None
-        if recorded is not None:
-            counts[name] = recorded
-            continue
-        published = publish_model(builders[name](), name, dataset, location)
-        counts[name] = published.count()
-        spark.createDataFrame([(name, counts[name])], "model_name string, row_count bigint") \
-            .coalesce(1).write.mode("overwrite").json(_state_path(location, name))
+        if name not in built:
+            built[name] = write_version(builders[name](), name, location)
+        name_version(spark, built[name], dataset)
 
     models = {name: get(name) for name in MODEL_ORDER}
     report = quality.data_quality_report(models, models["product_funnel_transitions"])
-    publish_model(report, "data_quality_report", dataset, location)
+    publish_model(report, REPORT, dataset, location)
     return spark.createDataFrame(
-        [(name, counts[name]) for name in MODEL_ORDER], "model_name string, row_count bigint"
+        [(name, built[name]["row_count"]) for name in MODEL_ORDER], "model_name string, row_count bigint"
     )

@@ -30,7 +30,7 @@ def number_customer_orders(orders: DataFrame) -> DataFrame:
 
 def customer_order_sequence(raw: RawSources) -> DataFrame:
     """Every order once, numbered within its customer; null customers get a null number."""
-    orders = staging.orders_once(raw.orders).select(
+    orders = staging.orders_once(raw.orders, amounts=False).select(
         "order_id", "customer_id", "ordered_at", "store_id"
     )
     numbered = number_customer_orders(orders)
@@ -54,7 +54,7 @@ def basket_lines(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_baskets(raw: RawSources) -> DataFrame:
     """Distinct known products per existing order, with units sold of each."""
-    orders = staging.orders_once(raw.orders).select("order_id", "customer_id", "ordered_at")
+    orders = staging.orders_once(raw.orders, amounts=False).select("order_id", "customer_id", "ordered_at")
     products = staging.stg_products(raw.products).select("sku", "product_name", "product_type")
     lines = basket_lines(staging.items_once(raw.items), products)
     return (
@@ -144,7 +144,7 @@ TRANSITION_COLUMNS = [
 def product_funnel_transitions(raw: RawSources) -> DataFrame:
     products = staging.stg_products(raw.products)
     t = transitions_from(
-        staging.orders_once(raw.orders), staging.items_once(raw.items), products
+        staging.orders_once(raw.orders, amounts=False), staging.items_once(raw.items), products
     )
     return with_product_names(t, products).select(*TRANSITION_COLUMNS)
 
@@ -182,7 +182,7 @@ def product_funnel_from(transitions: DataFrame, products: DataFrame) -> DataFram
 def product_funnel(raw: RawSources) -> DataFrame:
     products = staging.stg_products(raw.products)
     t = transitions_from(
-        staging.orders_once(raw.orders), staging.items_once(raw.items), products
+        staging.orders_once(raw.orders, amounts=False), staging.items_once(raw.items), products
     )
     return product_funnel_from(t, products)
 

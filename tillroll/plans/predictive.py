@@ -9,19 +9,18 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, days_between
 from tillroll.operators.core import top_k_per_group
 from tillroll.plans import funnel
+from tillroll.session import stored
 
 
 def _one_row_join(df: DataFrame, single: DataFrame) -> DataFrame:
-    """Attach a one-row table to every row (broadcast equi-join on a constant)."""
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(single.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
+    """Attach the one row of `single`, an aggregate without groups, to every row."""
+    return df.crossJoin(F.broadcast(single))
 
 
 # --- RFM segments ----------------------------------------------------------------------
@@ -97,50 +96,47 @@ def customer_segments(customers: DataFrame, orders: DataFrame, sales: DataFrame)
 # --- repeat-purchase propensity ---------------------------------------------------------
 
 PROPENSITY_FEATURES = [
-    "order_number", "days_since_previous", "days_since_first", "order_total_value",
-    "item_count",
+    "log_orders", "log_recent_orders", "log_days_since_last", "orders_per_period",
+    "mean_order_value", "mean_item_count",
 ]
+RECENT_PERIODS = 3
 
 
-def order_snapshots(orders: DataFrame, items: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """One row per known-customer order: features as of that order and whether the
-    customer ordered again within `horizon_days` (null when the data ends too soon).
+def customer_snapshots(orders: DataFrame, items: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Every customer as known at past cut-off dates, and whether they then ordered.
 
-    Neighbouring orders are found by equi-joins on (customer, order number), so even a
-    customer with a huge history spreads over many keys.
+    The cut-offs are the last order date in the data and every `horizon_days` before it,
+    back to the customer's first order.  `label` is 1 if the customer ordered within
+    `horizon_days` after the cut-off, else 0, and null at the last date, whose future is
+    what the model predicts.  A customer has one row per cut-off however often they order,
+    because orders are summed per period first.
     """
-    dated = orders.where(F.col("order_date").isNotNull()).select(
-        "order_id", "customer_id", "ordered_at", "order_date", "order_total"
-    )
-    numbered = funnel.number_customer_orders(dated)
-    counts = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
-    prev = numbered.select("customer_id", (F.col("customer_order_number") + 1).alias("customer_order_number"),
-                           F.col("order_date").alias("_prev_date"))
-    nxt = numbered.select("customer_id", (F.col("customer_order_number") - 1).alias("customer_order_number"),
-                          F.col("order_date").alias("_next_date"))
-    first = numbered.where(F.col("customer_order_number") == 1).select(
-        "customer_id", F.col("order_date").alias("_first_date")
-    )
-    end = dated.agg(F.max("order_date").alias("_end"))
-    neighbours = numbered.join(prev, ["customer_id", "customer_order_number"], "left").join(
-        nxt, ["customer_id", "customer_order_number"], "left"
-    )
-    snap = neighbours.join(first, "customer_id", "left").join(counts, "order_id", "left")
-    snap = _one_row_join(snap, end)
-    gap_next = days_between(F.col("_next_date"), F.col("order_date"))
-    label = (
-        F.when(gap_next <= horizon_days, 1.0)
-        .when(days_between(F.col("_end"), F.col("order_date")) >= horizon_days, 0.0)
+    known = orders.where("customer_id is not null and order_date is not null")
+    counts = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("_items"))
+    age = F.datediff(F.col("_end"), F.col("order_date"))
+    per_period = (
+        _one_row_join(known, known.agg(F.max("order_date").alias("_end"))).join(counts, "order_id", "left")
+        .groupBy("customer_id", "_end", F.floor(age / horizon_days).cast("int").alias("period")).agg(
+            F.count(F.lit(1)).alias("_orders"), F.sum("_items").alias("_items"),
+            F.sum(F.col("order_total").cast("double")).alias("_value"), F.max("order_date").alias("_last"))
     )
-    return snap.select(
-        "customer_id", "order_id", "order_date",
-        F.col("customer_order_number").cast("double").alias("order_number"),
-        F.coalesce(days_between(F.col("order_date"), F.col("_prev_date")), F.lit(-1)).cast("double").alias("days_since_previous"),
-        days_between(F.col("order_date"), F.col("_first_date")).cast("double").alias("days_since_first"),
-        F.coalesce(F.col("order_total").cast("double"), F.lit(0.0)).alias("order_total_value"),
-        F.coalesce(F.col("item_count"), F.lit(0)).cast("double").alias("item_count"),
-        label.alias("label"),
-        F.col("_next_date").isNull().alias("is_latest"),
+    grid = per_period.groupBy("customer_id", "_end").agg(F.max("period").alias("_oldest")).select(
+        "customer_id", "_end", "_oldest", F.explode(F.sequence(F.lit(0), F.col("_oldest"))).alias("period"))
+    in_time = Window.partitionBy("customer_id").orderBy(F.col("period").desc())
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    cut_off = F.expr(f"date_sub(_end, period * {horizon_days})")
+    n_orders = F.sum("_orders").over(so_far)
+    recent = F.sum("_orders").over(in_time.rowsBetween(1 - RECENT_PERIODS, 0))
+    return grid.join(per_period.drop("_end"), ["customer_id", "period"], "left").select(
+        "customer_id", "period", cut_off.alias("as_of_date"),
+        n_orders.alias("orders_so_far"), F.max("_last").over(so_far).alias("last_order_date"),
+        F.log1p(n_orders.cast("double")).alias("log_orders"),
+        F.log1p(F.coalesce(recent, F.lit(0)).cast("double")).alias("log_recent_orders"),
+        F.log1p(F.datediff(cut_off, F.max("_last").over(so_far)).cast("double")).alias("log_days_since_last"),
+        (n_orders / (F.col("_oldest") - F.col("period") + 1)).alias("orders_per_period"),
+        F.coalesce(F.sum("_value").over(so_far) / n_orders, F.lit(0.0)).alias("mean_order_value"),
+        F.coalesce(F.sum("_items").over(so_far) / n_orders, F.lit(0.0)).alias("mean_item_count"),
+        F.when(F.col("period") > 0, F.lead(F.col("_orders").isNotNull()).over(in_time).cast("double")).alias("label"),
     )
 
 
@@ -148,59 +144,84 @@ def propensity_model(snapshots: DataFrame):
     """Logistic regression on standardized snapshot features (Spark ML, distributed)."""
     assembler = VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
     return Pipeline(stages=[assembler, scaler, lr]).fit(snapshots.where(F.col("label").isNotNull()))
 
 
 def repeat_purchase_propensity(customers: DataFrame, orders: DataFrame, items: DataFrame,
                                horizon_days: int = 30) -> DataFrame:
-    """Probability that each customer orders again within `horizon_days` of their
-    latest order, from a model trained on all earlier, already-labelled orders."""
-    snaps = order_snapshots(orders, items, horizon_days)
-    model = propensity_model(snaps)
-    latest = snaps.where(F.col("is_latest"))
-    scored = model.transform(latest).select(
-        "customer_id", F.col("order_date").alias("last_order_date"),
-        F.col("order_number").cast("bigint").alias("orders_so_far"),
+    """Probability that each customer orders within `horizon_days` after the last date in
+    the data, learned from how customers went on after earlier dates.
+
+    Customers without a dated order have nulls.
+    """
+    snapshots = stored(customer_snapshots(orders, items, horizon_days), "customer_snapshots")
+    model = propensity_model(snapshots)
+    scored = model.transform(snapshots.where("period = 0")).select(
+        "customer_id", "as_of_date", "orders_so_far", "last_order_date",
         vector_to_array("probability")[1].alias("repeat_probability"),
     )
     return customers.select("customer_id").join(scored, "customer_id", "left").select(
-        "customer_id", "orders_so_far", "last_order_date", "repeat_probability",
+        "customer_id", "as_of_date", "orders_so_far", "last_order_date", "repeat_probability",
         (F.col("repeat_probability") >= 0.5).alias("predicted_repeat"),
     )
 
 
 # --- next-product recommendations -------------------------------------------------------
 
+# How many of a customer's own purchases weigh as much as what customers in general buy next.
+PRIOR_PURCHASES = 100
+
+
 def next_product_scores(orders: DataFrame, items: DataFrame, products: DataFrame,
-                        funnel_pairs: DataFrame) -> DataFrame:
-    """Score of each product for each customer's next order.
+                        funnel_pairs: DataFrame, k: int = 5) -> DataFrame:
+    """Estimated share of each candidate product in each customer's next purchases.
 
-    From all customers' transitions, P(next = s | previous = a) is the next-purchase
-    share; a customer's score for s averages it over the SKUs of their latest
-    non-empty basket.  Work per customer is basket size times menu size.
+    What all customers bought after the SKUs of the customer's latest basket is the
+    starting point, and the customer's own purchases shift it.  The `k` products sold most
+    are candidates for everyone, and stand in for a customer without a known basket.
     """
+    customers = orders.where("customer_id is not null").select("customer_id").distinct()
+    sold = items.join(products.select("sku"), "sku")
+    popular = sold.groupBy("sku").agg(F.count(F.lit(1)).alias("_n"))
+    popular = _one_row_join(popular, popular.agg(F.sum("_n").alias("_all"))).select(
+        "sku", (F.col("_n") / F.col("_all")).alias("_share")).orderBy(F.desc("_share"), "sku").limit(k)
     baskets = funnel.sequenced_baskets(orders, items, products)
-    latest_n = baskets.groupBy("customer_id").agg(F.max("n").alias("n"))
-    last = baskets.join(latest_n, ["customer_id", "n"]).select("customer_id", F.col("sku").alias("previous_product_sku"))
+    latest = baskets.groupBy("customer_id").agg(F.max("n").alias("n"))
+    last = baskets.join(latest, ["customer_id", "n"]).select("customer_id", F.col("sku").alias("previous_product_sku"))
     size = last.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_basket"))
     totals = funnel_pairs.groupBy("previous_product_sku").agg(F.sum("transition_count").alias("_out"))
-    probs = funnel_pairs.join(totals, "previous_product_sku").select(
+    following = funnel_pairs.join(totals, "previous_product_sku").select(
         "previous_product_sku", F.col("next_product_sku").alias("sku"),
-        (F.col("transition_count").cast("double") / F.col("_out").cast("double")).alias("p"),
+        (F.col("transition_count") / F.col("_out")).alias("_p"))
+    nothing = F.lit(0.0)
+    candidates = (
+        last.join(following, "previous_product_sku").join(size, "customer_id")
+        .select("customer_id", "sku", (F.col("_p") / F.col("_basket")).alias("_next"), nothing.alias("_share"), nothing.alias("_own"))
+        .unionByName(customers.crossJoin(F.broadcast(popular)).select(
+            "customer_id", "sku", nothing.alias("_next"), "_share", nothing.alias("_own")))
+        .unionByName(baskets.groupBy("customer_id", "sku").agg(F.count(F.lit(1)).cast("double").alias("_own")).select(
+            "customer_id", "sku", nothing.alias("_next"), nothing.alias("_share"), "_own"))
     )
+    own = baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought"))
+    start = F.when(F.col("_basket").isNull(), F.col("_share")).otherwise(F.col("_next"))
     return (
-        last.join(probs, "previous_product_sku")
-        .groupBy("customer_id", "sku").agg(F.sum("p").alias("_p"))
-        .join(size, "customer_id")
-        .select("customer_id", "sku", (F.col("_p") / F.col("_basket")).alias("score"))
+        candidates.groupBy("customer_id", "sku").agg(*[F.sum(c).alias(c) for c in ("_next", "_share", "_own")])
+        .join(size, "customer_id", "left").join(own, "customer_id", "left")
+        .select("customer_id", "sku", ((F.col("_own") + PRIOR_PURCHASES * start)
+                                       / (F.coalesce("_bought", F.lit(0)) + PRIOR_PURCHASES)).alias("score"), "_share")
     )
 
 
 def next_product_recommender(orders: DataFrame, items: DataFrame, products: DataFrame,
                              funnel_pairs: DataFrame, k: int = 5) -> DataFrame:
-    scores = next_product_scores(orders, items, products, funnel_pairs)
-    top = top_k_per_group(scores, ["customer_id"], [F.col("score").desc(), F.col("sku").asc()], k, "recommendation_rank")
+    """The `k` most likely next products of every customer with an order.
+
+    Equal scores rank by how much a product sells, then by SKU.  There are fewer than `k`
+    only if fewer products were ever sold.
+    """
+    scores = next_product_scores(orders, items, products, funnel_pairs, k)
+    top = top_k_per_group(scores, ["customer_id"], [F.desc("score"), F.desc("_share"), F.asc("sku")], k, "recommendation_rank")
     names = products.select("sku", "product_name", "product_type")
     return top.join(names, "sku", "left").select(
         "customer_id", "recommendation_rank", "sku", "product_name", "product_type", "score"
@@ -209,44 +230,37 @@ def next_product_recommender(orders: DataFrame, items: DataFrame, products: Data
 
 # --- demand forecast --------------------------------------------------------------------
 
-def store_product_demand_forecast(sales: DataFrame, horizon_days: int = 14, history_weeks: int = 8,
+def store_product_demand_forecast(sales: DataFrame, horizon_days: int = 14, half_life_weeks: int = 8,
                                   as_of: dt.date | None = None) -> DataFrame:
-    """Daily units per (store, SKU) for the `horizon_days` after the last sale date.
+    """Daily units per (store, SKU) for the `horizon_days` after `as_of`.
 
-    Forecast = mean units on the same weekday over the last `history_weeks` weeks (days
-    without sales count as zero) times a trend factor, the ratio of the latest four
-    weeks to the four before (clipped to [0.5, 2]).  Everything is one grouped pass
-    over the recent sales plus a join with the forecast calendar (horizon_days rows).
+    Every SKU that a store ever sold has a forecast: its mean daily units, times how the
+    store's sales on that weekday compare with its average day.  In both, a week's weight
+    halves every `half_life_weeks`, so old sales fade out but are never cut off.
+
+    Args:
+        as_of: later sales are ignored.  The default is the last date with a sale.
     """
-    dated = sales.where(F.col("order_date").isNotNull())
-    end = dated.agg(F.max("order_date").alias("_end")) if as_of is None else \
-        dated.sparkSession.range(1).select(F.lit(as_of).alias("_end"))
-    window_days = history_weeks * 7
-    recent = _one_row_join(dated, end).where(
-        (F.col("order_date") > F.date_sub("_end", window_days)) & (F.col("order_date") <= F.col("_end"))
-    )
-    age = F.datediff(F.col("_end"), F.col("order_date"))
-    profile = recent.groupBy("store_id", "sku", F.dayofweek("order_date").alias("dow")).agg(
-        F.count(F.lit(1)).alias("_units")
-    )
-    trend = recent.groupBy("store_id", "sku").agg(
-        F.count_if(age < 28).alias("_last4"),
-        F.count_if((age >= 28) & (age < 56)).alias("_prev4"),
-    ).select(
-        "store_id", "sku",
-        F.least(F.greatest(F.try_divide(F.col("_last4").cast("double"), F.col("_prev4").cast("double")),
-                           F.lit(0.5)), F.lit(2.0)).alias("_trend"),
-    )
-    calendar = end.select(
-        F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon_days))).alias("forecast_date")
-    ).withColumn("dow", F.dayofweek("forecast_date"))
-    pairs = profile.select("store_id", "sku").distinct()
-    # The calendar is `horizon_days` rows; it travels as one array and is unrolled per pair.
-    days = calendar.agg(F.collect_list(F.struct("forecast_date", "dow")).alias("_days"))
-    grid = _one_row_join(pairs, days).select("store_id", "sku", F.inline("_days"))
-    joined = grid.join(profile, ["store_id", "sku", "dow"], "left").join(trend, ["store_id", "sku"], "left")
-    base = F.coalesce(F.col("_units"), F.lit(0)).cast("double") / F.lit(float(history_weeks))
-    return joined.select(
-        "store_id", "sku", "forecast_date",
-        (base * F.coalesce(F.col("_trend"), F.lit(1.0))).alias("forecast_units"),
+    dated = sales.where("order_date is not null")
+    if as_of is not None:
+        dated = dated.where(F.col("order_date") <= F.lit(as_of))
+    end = dated.agg(F.max("order_date").alias("_end") if as_of is None else F.lit(as_of).alias("_end"))
+    fading = 0.5 ** (1 / half_life_weeks)
+    week = F.floor(F.datediff("_end", "order_date") / 7)
+    weekly = (
+        _one_row_join(dated.groupBy("store_id", "sku", "order_date").agg(F.count(F.lit(1)).alias("_units")), end)
+        .groupBy("store_id", "sku", "_end", F.dayofweek("order_date").alias("_weekday")).agg(
+            F.sum(F.col("_units") * F.pow(F.lit(fading), week)).alias("_units"), F.max(week).alias("_oldest"))
     )
+    # A product sold for the first time last week is not taken for an established one.
+    weeks = F.greatest(F.max("_oldest") + 1, F.lit(half_life_weeks))
+    level = weekly.groupBy("store_id", "sku", "_end").agg(
+        (F.sum("_units") * (1 - fading) / (1 - F.pow(F.lit(fading), weeks)) / 7).alias("_daily"))
+    by_weekday = weekly.groupBy("store_id", "_weekday").agg(F.sum("_units").alias("_units"))
+    of_store = by_weekday.groupBy("store_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_weekday", "_units"))).alias("_by_weekday"), F.sum("_units").alias("_all"))
+    share = F.coalesce(F.try_element_at("_by_weekday", F.dayofweek("forecast_date")), F.lit(0.0)) / F.col("_all")
+    return level.join(of_store, "store_id").select(
+        "store_id", "sku", "_daily", "_by_weekday", "_all",
+        F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon_days))).alias("forecast_date"),
+    ).select("store_id", "sku", "forecast_date", (F.col("_daily") * 7 * share).alias("forecast_units"))

@@ -64,7 +64,7 @@ def sales_enriched(raw: RawSources) -> DataFrame:
     """One row per sold unit (once per item id) with store, order, product and economics."""
     return enrich_items(
         staging.items_once(raw.items),
-        staging.orders_once(raw.orders),
+        staging.orders_once(raw.orders, amounts=False),
         staging.stg_products(raw.products),
         staging.stg_stores(raw.stores),
         product_unit_cost(raw.supplies),

@@ -71,11 +71,19 @@ def stg_supplies(raw_supplies: DataFrame) -> DataFrame:
     )
 
 
-def orders_once(raw_orders: DataFrame) -> DataFrame:
-    """Staged orders, one per order id (rows sharing an id are copies)."""
-    return stg_orders(once_per_id(raw_orders))
+def orders_once(raw_orders: DataFrame, amounts: bool = True) -> DataFrame:
+    """Staged orders, one per order id (rows sharing an id are copies).
+
+    Without `amounts` the money columns are neither read nor shuffled.
+    """
+    orders = stg_orders(raw_orders)
+    return once_per_id(orders if amounts else orders.drop("order_subtotal", "order_tax_paid", "order_total"))
 
 
 def items_once(raw_items: DataFrame) -> DataFrame:
-    """Staged items, one per item id (rows sharing an id are copies)."""
-    return stg_items(once_per_id(raw_items))
+    """Staged items that name an order, one per item id (rows sharing an id are copies).
+
+    Items are dealt out by order before copies are removed, so that one shuffle serves this
+    step and the join with orders that follows it.
+    """
+    return once_per_id(stg_items(raw_items).where("order_id is not null").repartition("order_id"))

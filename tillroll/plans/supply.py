@@ -110,3 +110,26 @@ def supply_usage_daily_from(sales: DataFrame, supplies: DataFrame) -> DataFrame:
         "order_date", "store_id", "supply_id", "supply_name", "is_perishable",
         "units_used", "supply_cost_total", "products_using",
     )
+
+
+def supply_reorder_plan(distribution: DataFrame, forecast: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Units and cost of each perishable supply that a store needs on each forecast day.
+
+    Args:
+        distribution: the perishable supplies of each store, as `store_supply_distribution_from`
+            finds them.
+        forecast: daily units per (store, SKU).
+        supplies: links of supplies to SKUs; a repeated link is used twice.
+    """
+    links = supplies.where("is_perishable").select("sku", "supply_id", "supply_name", "supply_cost")
+    keys = ["store_id", "supply_id", "supply_name", "plan_date"]
+    needed = forecast.withColumnRenamed("forecast_date", "plan_date").join(links, "sku").groupBy(*keys).agg(
+        F.sum("forecast_units").alias("_units"),
+        F.sum(F.col("forecast_units") * F.coalesce(F.col("supply_cost").cast("double"), F.lit(0.0))).alias("_cost"))
+    days = forecast.agg(F.sort_array(F.collect_set("forecast_date")).alias("_days"))
+    return distribution.crossJoin(F.broadcast(days)).withColumn("plan_date", F.explode("_days")).join(
+        needed, keys, "left").select(
+        "store_id", "store_name", "supply_id", "supply_name", "plan_date",
+        F.col("current_product_count_using_supply").alias("products_using"),
+        F.coalesce("_units", F.lit(0.0)).alias("forecast_units"),
+        F.coalesce("_cost", F.lit(0.0)).alias("forecast_cost"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import MONEY, parse_utc_timestamp
 from tillroll.operators.core import once_per_id
 from tillroll.plans import staging
+from tillroll.session import stored
 
 
 def reasons_column(rules: Sequence[tuple[str, Column]]) -> Column:
@@ -43,9 +44,12 @@ def order_rules(orders: DataFrame, store_ids: DataFrame) -> tuple[DataFrame, lis
 
 
 def validate_orders(raw_orders: DataFrame, raw_stores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean staged orders, quarantine of (order_id, reasons)), once per order id."""
+    """(clean staged orders, quarantine of (order_id, reasons)), once per order id.
+
+    The checked rows are written once, as both results read them.
+    """
     tagged, rules = order_rules(once_per_id(raw_orders), raw_stores)
-    checked = tagged.withColumn("_reasons", reasons_column(rules))
+    checked = stored(tagged.withColumn("_reasons", reasons_column(rules)), "checked_orders")
     clean = staging.stg_orders(
         checked.where(F.col("_reasons").isNull()).select(*raw_orders.columns)
     )
@@ -74,7 +78,7 @@ def validate_items(
         ("unknown_sku", F.col("sku").isNotNull() & F.col("_known_sku").isNull()),
         ("unknown_order", F.col("_known_order").isNull()),
     ]
-    checked = tagged.withColumn("_reasons", reasons_column(rules))
+    checked = stored(tagged.withColumn("_reasons", reasons_column(rules)), "checked_items")
     clean = staging.stg_items(checked.where(F.col("_reasons").isNull()).select("id", "order_id", "sku"))
     quarantine = checked.where(F.col("_reasons").isNotNull()).select(
         F.col("id").alias("item_id"), "order_id", "sku", F.col("_reasons").alias("reasons")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should run the jobs with.  AQE re-plans joins and coalesces or
 # splits shuffle partitions at run time from real sizes, which is what keeps the skewed
@@ -39,3 +39,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/tillroll/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a fresh work folder and read it back, so that it is computed once."""
+    folder = work_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

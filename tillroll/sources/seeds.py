@@ -13,7 +13,7 @@ def read_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed seed CSV with the declared schema of raw table `name`.
 
     The schema is declared, never inferred; header names are matched to it without
-    regard to case; blanks around values are kept; an empty field is null.  A
+    regard to case; a quote within a quoted field is doubled; blanks around values are kept; an empty field is null.  A
     malformed row (wrong field count, a value that does not parse) fails the read
     instead of being dropped.
     """
@@ -25,6 +25,7 @@ def read_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
 

@@ -2,47 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+PUBLICATIONS = "model_name string, version string, row_count bigint, published_ns bigint"
 
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def publish_model(df: DataFrame, name: str, dataset: str, location: str) -> DataFrame:
-    """Write `df` as Parquet under `<location>/<name>` and expose it as `<dataset>.<name>`.
+def write_version(df: DataFrame, name: str, location: str) -> Row:
+    """Write `df` to a folder of its own under `<location>/<name>` and record it as complete.
 
-    The write replaces any earlier version (overwrite, never append), so publishing
-    twice leaves one copy of each row.  The table is external (path-based), so it
-    survives the session and a later run can find it again.
+    The record comes last, so a write that stops half-way is never read.  Earlier versions
+    stay in their folders.
     """
     spark = df.sparkSession
-    path = f"{location.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(dataset)}")
-    table = f"{_quote(dataset)}.{_quote(name)}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-    return spark.table(f"{dataset}.{name}")
+    version = f"{location.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    rows = spark.read.schema(df.schema).parquet(version).count()
+    record = spark.createDataFrame([(name, version, rows, time.time_ns())], PUBLICATIONS)
+    record.coalesce(1).write.mode("append").json(f"{location.rstrip('/')}/publications")
+    return record.first()
 
 
-def read_published(spark: SparkSession, name: str, dataset: str, location: str) -> DataFrame:
-    """A published model by name, registering its folder when this session lacks it."""
+def publications(spark: SparkSession, location: str) -> list[Row]:
+    """Complete versions of the models under `location`, oldest first."""
     try:
-        return spark.table(f"{dataset}.{name}")
-    except AnalysisException:
-        path = f"{location.rstrip('/')}/{name}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(dataset)}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_quote(dataset)}.{_quote(name)} USING parquet LOCATION '{path}'"
-        )
-        return spark.table(f"{dataset}.{name}")
+        records = spark.read.schema(PUBLICATIONS).json(f"{location.rstrip('/')}/publications").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(records, key=lambda record: record["published_ns"])
+
+
+def name_version(spark: SparkSession, version: Row, dataset: str) -> DataFrame:
+    """Make `<dataset>.<model name>` the table of a written version.
+
+    A table of the same columns is switched to the new folder in one step, so readers see
+    either version whole.  A managed table of that name is not ours and is left alone.
+    """
+    table = f"{_quote(dataset)}.{_quote(version['model_name'])}"
+    location = version["version"].replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(dataset)}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table and is not replaced")
+        if spark.table(table).dtypes == spark.read.parquet(version["version"]).dtypes:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+    return spark.table(table)
+
+
+def publish_model(df: DataFrame, name: str, dataset: str, location: str) -> DataFrame:
+    """Write `df` under `location` and expose it as the table `<dataset>.<name>`.
+
+    Publishing again replaces what the name stands for and never appends.  The old version
+    is readable until the new one is complete.
+    """
+    return name_version(df.sparkSession, write_version(df, name, location), dataset)
+
+
+def read_published(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """The latest complete version of a model under `location`, whatever tables exist."""
+    versions = [record for record in publications(spark, location) if record["model_name"] == name]
+    if not versions:
+        raise LookupError(f"{name} is not published under {location}")
+    return spark.read.parquet(versions[-1]["version"])
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
-    """Headed CSV files, fields quoted where needed, blanks at either end kept, nulls empty.
+    """Headed CSV files, fields quoted where needed, quotes doubled, blanks at either end kept, nulls empty.
 
     The folder must not exist yet; an export never replaces files it did not write.
     """
@@ -51,6 +90,7 @@ def export_csv(df: DataFrame, folder: str) -> None:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(folder)
@@ -64,6 +104,8 @@ def read_csv_export(spark: SparkSession, folder: str, schema) -> DataFrame:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(folder)
     )
