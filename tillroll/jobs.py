@@ -414,7 +414,7 @@ def time_to_second_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_buyer_type_preference(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return customers.repeat_buyer_type_preference(m.orders, m.sales)
+    return customers.repeat_buyer_type_preference(m.order_amounts, m.sales)
 
 
 def first_basket_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
