@@ -1,9 +1,11 @@
-"""Compare a Spark result with DuckDB SQL over the same raw tables."""
+"""Compare a Spark result with DuckDB SQL over the same raw tables.
+
+Names, types and values must be equal; only doubles may differ, by rounding.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-import decimal
 import math
 import os
 
@@ -13,21 +15,21 @@ from pyspark.sql import DataFrame
 RAW_TABLES = (
     "raw_customers", "raw_orders", "raw_items", "raw_products", "raw_stores", "raw_supplies",
 )
+TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Column names with Spark's names of their types, and the rows."""
     con = duckdb.connect()
     for t in RAW_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"create view {t} as select * from read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    result = con.sql(sql)
+    types = [str(t).lower() for t in result.types]
+    return [(c, TYPE_NAMES.get(t, t)) for c, t in zip(result.columns, types)], result.fetchall()
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -54,7 +56,7 @@ def _close(a, b, tol):
 
 def assert_matches_sql(df: DataFrame, sql: str, folder: str, tol: float = 1e-9) -> int:
     cols, expected = duckdb_rows(sql, folder)
-    assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
+    assert df.dtypes == cols, f"columns differ: {df.dtypes} vs {cols}"
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
