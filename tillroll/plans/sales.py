@@ -35,8 +35,8 @@ def enrich_items(
     """Join staged items to staged orders, products, stores and per-SKU unit cost.
 
     Items and orders are the growing facts and meet in a shuffle join on order_id;
-    the three catalogues are broadcast after a size check, so the best-selling SKU
-    never concentrates in one task.  Orphans on any inner join vanish; a SKU without
+    Spark broadcasts the three catalogues while they are small, so the best-selling SKU
+    does not concentrate in one task.  Orphans on any inner join vanish; a SKU without
     supplies keeps its rows with null cost, profit and margin.
     """
     sold = (
