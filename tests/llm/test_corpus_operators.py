@@ -209,6 +209,17 @@ def test_leaks_are_found_copied_and_edited_but_not_in_clean_texts(spark):
     assert (rows[0, 0]["score"], rows[0, 0]["first_word"], rows[0, 0]["last_word"]) == (1.0, 80, 119)
 
 
+def test_many_edited_copies_of_an_item_are_all_found(spark):
+    rng = random.Random(10)
+    item = words(rng, 40)
+    split = item.split()
+    edited = " ".join([*split[:20], "changed", *split[21:]])
+    docs = [(0, item)] + [(i, f"{words(rng, 30)} {edited} {words(rng, 30)}") for i in range(1, 61)]
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {r["doc_id"] for r in got.collect()} == set(range(61))
+
+
 def test_fingerprints_follow_shared_text(texts):
     own = texts[96]
     half = own[:len(own) // 2] + words(random.Random(8), 4500)

@@ -1,13 +1,14 @@
 """Find documents that hold passages of benchmark items, copied or edited.
 
-Word n-grams of the items are seeds.  Those far more frequent in the corpus than the rarest
-of their item say little and are left out.  Where a document holds a seed, the item and the
-words around the seed are aligned by Smith-Waterman, which tolerates words that were changed,
-added or left out.
+Word n-grams of the items are seeds.  Where a document holds one, however common it is, the
+item and the words around the seed are aligned by Smith-Waterman, which tolerates words that
+were changed, added or left out.  Passages with too few of the item's words to reach the
+threshold are passed over, and a passage that was aligned before is not aligned again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 SEED_WORDS = 5
 # Share of an item's words, less errors, that the best alignment must match.
 LEAST_SCORE = 0.6
-# A seed may be this many times as frequent in the corpus as the rarest seed of its item.
-COMMON = 20
 # Items whose seeds are held in memory at a time; more are taken in further passes.
 BLOCK_ITEMS = 20_000
+# Alignments that a task remembers at a time.
+REMEMBERED = 100_000
 WORD = re.compile(r"\w+")
 LINKS = "doc_id long, item_id long, score double, first_word long, last_word long"
 
@@ -42,6 +43,7 @@ class Seeds:
             for at, code in enumerate(self._codes(numbers).tolist()):
                 self.places[code].append((item, at))
         self.codes = np.array(sorted(self.places), np.int64)
+        self.aligned: dict[tuple[int, bytes], tuple[float, int, int]] = {}
 
     def _codes(self, numbers: np.ndarray) -> np.ndarray:
         """A number for each n-gram; an item shorter than a seed is one n-gram as a whole."""
@@ -68,18 +70,8 @@ class Seeds:
         found = self.codes[np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)] == codes
         return numbers, at[found], codes[found]
 
-    def keep_rare(self, counts: dict[int, int], common: int = COMMON) -> None:
-        """Leave out, for each item, seeds that are common beside its rarest."""
-        rarest: dict[int, int] = {}
-        for code, places in self.places.items():
-            for item, _ in places:
-                rarest[item] = min(rarest.get(item, 1 << 62), counts.get(code, 0))
-        self.places = {code: kept for code, places in self.places.items()
-                       if (kept := [p for p in places if counts.get(code, 0) <= common * max(1, rarest[p[0]])])}
-        self.codes = np.array(sorted(self.places), np.int64)
-
-    def matches(self, text: str | None) -> Iterator[tuple[int, float, int, int]]:
-        """Best alignment with each item that the text shares a seed with."""
+    def matches(self, text: str | None, least_score: float = LEAST_SCORE) -> Iterator[tuple[int, float, int, int]]:
+        """Best alignment with each item that the text shares a seed with, if it scores enough."""
         numbers, at, codes = self.read(text)
         diagonals: dict[int, set[int]] = defaultdict(set)
         for place, code in zip(at.tolist(), codes.tolist()):
@@ -93,9 +85,22 @@ class Seeds:
                     continue
                 reached = start
                 low = max(0, start - slack)
-                score, first, last = align(words, numbers[low:start + len(words) + slack])
+                score, first, last = self._aligned(item, numbers[low:start + len(words) + slack], least_score)
                 best = max(best, (score, low + first, low + last))
-            yield item_id, *best
+            if best[0] >= least_score:
+                yield item_id, *best
+
+    def _aligned(self, item: int, passage: np.ndarray, least_score: float) -> tuple[float, int, int]:
+        """The alignment of an item and a passage, or a score of -1 if it cannot reach the least."""
+        words = self.items[item][1]
+        if np.isin(words, passage).sum() < least_score * len(words):
+            return -1.0, 0, 0
+        key = item, hashlib.blake2b(passage.tobytes(), digest_size=16).digest()
+        if key not in self.aligned:
+            if len(self.aligned) >= REMEMBERED:
+                self.aligned.clear()
+            self.aligned[key] = align(words, passage)
+        return self.aligned[key]
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
@@ -149,19 +154,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
 
 
 def _leaks_of(docs: DataFrame, seeds: Seeds, least_score: float) -> DataFrame:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = [seeds.read(text)[2] for text in batch["text"]]
-            code, n = np.unique(np.concatenate(codes), return_counts=True)
-            yield pd.DataFrame({"code": code, "n": n})
-
-    counts = docs.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    seeds.keep_rare({row["code"]: row["n"] for row in counts.collect()})
-
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"])
-                    for match in seeds.matches(text) if match[1] >= least_score]
+                    for match in seeds.matches(text, least_score)]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "last_word"])
 
     return docs.mapInPandas(search, LINKS)
