@@ -220,6 +220,15 @@ def test_many_edited_copies_of_an_item_are_all_found(spark):
     assert {r["doc_id"] for r in got.collect()} == set(range(61))
 
 
+@pytest.mark.parametrize("inserted, score", [(20, 0.75), (32, 0.6)])
+def test_an_item_with_words_inserted_is_aligned_as_a_whole(inserted, score):
+    rng = random.Random(11)
+    split = words(rng, 40).split()
+    text = " ".join(["before"] * 30 + split[:20] + ["inserted"] * inserted + split[20:] + ["after"] * 30)
+    found = list(decontamination.Seeds([(7, " ".join(split))]).matches(text))
+    assert found == [(7, score, 30, 30 + 40 + inserted - 1)]
+
+
 def test_fingerprints_follow_shared_text(texts):
     own = texts[96]
     half = own[:len(own) // 2] + words(random.Random(8), 4500)

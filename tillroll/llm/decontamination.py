@@ -71,7 +71,11 @@ class Seeds:
         return numbers, at[found], codes[found]
 
     def matches(self, text: str | None, least_score: float = LEAST_SCORE) -> Iterator[tuple[int, float, int, int]]:
-        """Best alignment with each item that the text shares a seed with, if it scores enough."""
+        """Best alignment with each item that the text shares a seed with, if it scores enough.
+
+        An alignment that scores enough has at most `slack` errors, so it lies within `slack`
+        words of where the seed places the item.  Stretches that meet are aligned as one.
+        """
         numbers, at, codes = self.read(text)
         diagonals: dict[int, set[int]] = defaultdict(set)
         for place, code in zip(at.tolist(), codes.tolist()):
@@ -79,13 +83,16 @@ class Seeds:
                 diagonals[item].add(place - offset)
         for item, starts in diagonals.items():
             item_id, words = self.items[item]
-            slack, reached, best = len(words) // 4 + 2, None, (-1.0, 0, 0)
+            slack, best = int(2 * (1 - least_score) * len(words) + 1e-9), (-1.0, 0, 0)
+            stretches: list[list[int]] = []
             for start in sorted(starts):
-                if reached is not None and start - reached <= slack // 2:
-                    continue
-                reached = start
-                low = max(0, start - slack)
-                score, first, last = self._aligned(item, numbers[low:start + len(words) + slack], least_score)
+                low, high = max(0, start - slack), start + len(words) + slack
+                if stretches and low <= stretches[-1][1]:
+                    stretches[-1][1] = high
+                else:
+                    stretches.append([low, high])
+            for low, high in stretches:
+                score, first, last = self._aligned(item, numbers[low:high], least_score)
                 best = max(best, (score, low + first, low + last))
             if best[0] >= least_score:
                 yield item_id, *best
