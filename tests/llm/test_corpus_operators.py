@@ -229,6 +229,15 @@ def test_an_item_with_words_inserted_is_aligned_as_a_whole(inserted, score):
     assert found == [(7, score, 30, 30 + 40 + inserted - 1)]
 
 
+def test_items_shorter_than_a_seed_are_found():
+    seeds = decontamination.Seeds([(n, " ".join(f"s{n}x{i}" for i in range(n))) for n in range(6)])
+    for n in range(1, 6):
+        item = " ".join(f"s{n}x{i}" for i in range(n))
+        assert list(seeds.matches(item)) == [(n, 1.0, 0, n - 1)]
+        assert list(seeds.matches(f"a {item} b")) == [(n, 1.0, 1, n)]
+    assert not list(seeds.matches("s4x0 s4x1 s4x3")) and not list(seeds.matches(None))
+
+
 def test_fingerprints_follow_shared_text(texts):
     own = texts[96]
     half = own[:len(own) // 2] + words(random.Random(8), 4500)

@@ -43,6 +43,7 @@ class Seeds:
             for at, code in enumerate(self._codes(numbers).tolist()):
                 self.places[code].append((item, at))
         self.codes = np.array(sorted(self.places), np.int64)
+        self.lengths = sorted({min(words, len(numbers)) for _, numbers in self.items} - {0})
         self.aligned: dict[tuple[int, bytes], tuple[float, int, int]] = {}
 
     def _codes(self, numbers: np.ndarray) -> np.ndarray:
@@ -59,16 +60,18 @@ class Seeds:
         """Numbers of the text's words (0 if in no item), and places and codes of its seeds."""
         get = self.numbers.get
         numbers = np.array([get(word, 0) for word in WORD.findall((text or "").lower())], np.int64)
-        if len(numbers) < self.words or not len(self.codes):
-            return numbers, numbers[:0], numbers[:0]
         known = np.cumsum(np.concatenate(([0], numbers > 0)))
-        at = np.flatnonzero(known[self.words:] - known[:-self.words] == self.words)
-        codes = np.zeros(len(at), np.uint64)
-        for i in range(self.words):
-            codes = codes * np.uint64(0x9E3779B97F4A7C15) + numbers[at + i].astype(np.uint64)
-        codes = codes.view(np.int64)
-        found = self.codes[np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)] == codes
-        return numbers, at[found], codes[found]
+        places, seeds = [numbers[:0]], [numbers[:0]]
+        for n in self.lengths:
+            at = np.flatnonzero(known[n:] - known[:-n] == n)
+            codes = np.zeros(len(at), np.uint64)
+            for i in range(n):
+                codes = codes * np.uint64(0x9E3779B97F4A7C15) + numbers[at + i].astype(np.uint64)
+            codes = codes.view(np.int64)
+            found = self.codes[np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)] == codes
+            places.append(at[found])
+            seeds.append(codes[found])
+        return numbers, np.concatenate(places), np.concatenate(seeds)
 
     def matches(self, text: str | None, least_score: float = LEAST_SCORE) -> Iterator[tuple[int, float, int, int]]:
         """Best alignment with each item that the text shares a seed with, if it scores enough.
@@ -140,7 +143,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
     Args:
         docs: doc_id and text; other columns are ignored.
         benchmark: item_id and text.  Items without a word are never found; repeated items
-            are found once.
+            are found once.  A document must hold five words of an item in a row, or all
+            words of a shorter item.
         least_score: how much of an item an alignment must match.
 
     Returns one row for each document and item that align: doc_id, item_id, score (0 to 1),
