@@ -84,7 +84,7 @@ def test_repeated_lines_equal_all_pairs_of_lines(docs, no_docs, texts):
     for doc_id, text in sorted(texts.items()):
         for number, line in enumerate((text or "").split("\n")):
             split = line.lower().split()
-            shingles = {tuple(split[i:i + 5]) for i in range(len(split) - 4)}
+            shingles = {tuple(split[i:i + 5]) for i in range(max(1, len(split) - 4))} if split else set()
             if shingles and any(len(shingles & other) >= 0.8 * len(shingles | other) for other in earlier):
                 want.add((doc_id, number))
             if shingles:
@@ -95,6 +95,13 @@ def test_repeated_lines_equal_all_pairs_of_lines(docs, no_docs, texts):
     assert line_dedup.repeated_lines(no_docs).count() == 0
 
 
+def test_short_lines_that_repeat_are_removed_and_blank_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\na b"), (2, "one\n\nall  rights RESERVED.\nrights reserved."),
+                                  (3, "one\na b c\n \na b")], "doc_id long, text string")
+    got = {(r["doc_id"], r["line"]) for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {(2, 2), (3, 0), (3, 3)}
+
+
 def test_near_duplicates_equal_all_pairs_of_fingerprints(docs, no_docs, texts):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     prints = {i: simhash.simhash(text) & (1 << 64) - 1 for i, text in texts.items()}

@@ -1,7 +1,7 @@
 """Remove lines that nearly repeat an earlier line: an exact set-similarity join.
 
-A line is the set of its five-word shingles; two lines match if the sets' Jaccard similarity
-reaches a threshold.  Each line's shingles are ordered from rare to common.  Two matching
+A line is the set of its five-word shingles, and a shorter line is one shingle as a whole; two
+lines match if the sets' Jaccard similarity reaches a threshold.  Each line's shingles are ordered from rare to common.  Two matching
 lines must then share a shingle among their first few (the prefix), so only lines that do are
 compared, and of those only the ones whose sizes and positions still allow a match.
 """
@@ -52,21 +52,34 @@ def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_size(size: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
-    """How many of a line's rarest shingles must be looked at to find every match."""
-    return size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
+    """How many of a line's rarest shingles must be looked at to find every match.
+
+    None for a set so small that only an equal one can match: one shingle more is too many.
+    """
+    prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
+    return np.where(size < threshold * (size + 1) - 1e-9, 0, prefix)
 
 
 def line_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all five-word shingles of the lines, and the line of each."""
+    """Hashes of all five-word shingles of the lines, and the line of each, in order.
+
+    A line of one to four words has one shingle, of all its words.
+    """
     codes, line = word_hashes(lines)
-    n = max(0, len(codes) - SHINGLE_WORDS + 1)
-    within = line[:n] == line[SHINGLE_WORDS - 1:]
-    shingles = np.zeros(n, np.uint64)
+    if not len(line):
+        return codes, line
+    first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
+    size = np.diff(np.append(first, len(line)))
+    left = np.repeat(first + size, size) - np.arange(len(line))
+    starts = np.flatnonzero((left >= SHINGLE_WORDS) | (left == np.repeat(size, size)))
+    left = left[starts]
+    shingles = np.zeros(len(starts), np.uint64)
     for i in range(SHINGLE_WORDS):
-        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + codes[i:n + i]
+        word = codes[np.minimum(starts + i, len(codes) - 1)]
+        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + np.where(i < left, word, np.uint64(0))
     shingles ^= shingles >> np.uint64(32)
     shingles *= np.uint64(0xD6E8FEB86659FD93)
-    return shingles[within], line[:n][within]
+    return shingles, line[starts]
 
 
 def ordered_sets(lines: list[str], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +140,7 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _lines(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
-    """Every line of five words or more: its size, a hash of its set, and its prefix."""
+    """Every line with a word: its size, a hash of its set, and its prefix."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, numbers, lines in _chunks(_whole(batch)):
@@ -189,7 +202,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     Earlier means a smaller doc_id, or the same document and a smaller line number, from 0.
     Lines are judged on the input, whether or not the earlier one is itself removed.  Lines of
-    fewer than five words repeat by chance and are never matched; nor are null texts.
+    fewer than five words match if all their words are equal.  Lines without a word and null
+    texts are never matched.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
     rarity = shingle_rarity(docs)
