@@ -202,6 +202,21 @@ def test_licenses_match_in_canonical_form_only_as_a_whole(spark):
     assert got == {1: ("MIT", ["MIT"]), 2: (None, ["CC-BY-NC-4.0"]), 3: (None, []), 4: (None, [])}
 
 
+def test_whole_texts_of_common_licenses_are_known(spark):
+    names = ["Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"]
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_files")
+    rows = []
+    for i, name in enumerate(names):
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as file:
+            rows.append((i, "Copyright 2021 Someone\n" + file.read().replace("\n", "\r\n")))
+    rows += [(10, "# SPDX-License-Identifier: BSD-2-Clause\ncode"), (11, "Distributed under the Mozilla Public License 2.0"),
+             (12, "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")]
+    known = licenses.known_licenses(spark)
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()}
+    assert [got[i]["license"] for i in range(len(names))] == names
+    assert [got[i]["notices"] for i in (10, 11, 12)] == [["BSD-2-Clause"], ["MPL-2.0"], ["CC-BY-SA-4.0"]]
+
+
 def test_leaks_are_found_copied_and_edited_but_not_in_clean_texts(spark):
     rng = random.Random(9)
     items = [(i, words(rng, 40)) for i in range(20)] + [(20, None), (21, ""), (3, "w1")]

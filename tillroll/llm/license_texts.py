@@ -1,8 +1,14 @@
 """Known licence texts and notices, by SPDX identifier.
 
-The texts are those the licences' publishers give, without their copyright lines.
+The texts are those the licences' publishers give.  Long ones are in `license_files`, each
+named by its identifier.
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, including without limitation the rights
@@ -45,6 +51,61 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License."""
 
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+"""
+BSD_THIRD_CONDITION = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+"""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+BSD_2 = BSD_CONDITIONS + BSD_DISCLAIMER
+BSD_3 = BSD_CONDITIONS + BSD_THIRD_CONDITION + BSD_DISCLAIMER
+
+# Names by which notices call a licence.
+NAMES = {
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "Apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0"),
+    **{f"{short}-{version}-only": (f"GNU {name} v{version}", f"GNU {name}, version {version}",
+                                   f"GNU {name}, version {version.removesuffix('.0')}")
+       for short, name, versions in (("GPL", "General Public License", ("2.0", "3.0")),
+                                     ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+                                     ("AGPL", "Affero General Public License", ("3.0",)))
+       for version in versions},
+    **{f"CC-{short}-{version}": (f"CC {short} {version}", f"CC-{short}-{version}",
+                                 f"Creative Commons {name} {version} {scope} License")
+       for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                           ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+                           ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                           ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+       for version, scope in (("3.0", "Unported"), ("4.0", "International"))},
+}
+NOTICES = tuple(f"{start} {article}{{}}" for article in ("", "the ", "a ") for start in (
+    "Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under",
+    "This project is licensed under", "This software is licensed under", "This software is released under"))
+
 KNOWN_LICENSES = (
     ("MIT", MIT),
     ("MIT", "MIT License\n\n" + MIT),
@@ -53,6 +114,10 @@ KNOWN_LICENSES = (
     ("MIT", "Licensed under the MIT License."),
     ("ISC", ISC),
     ("ISC", "ISC License\n\n" + ISC),
+    ("BSD-2-Clause", BSD_2),
+    ("BSD-2-Clause", "BSD 2-Clause License\n\n" + BSD_2),
+    ("BSD-3-Clause", BSD_3),
+    ("BSD-3-Clause", "BSD 3-Clause License\n\n" + BSD_3),
     ("Apache-2.0", APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
@@ -62,3 +127,25 @@ KNOWN_LICENSES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
 )
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The licences in `license_files`, with and without what follows their terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda file: file.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        # The publisher of the GNU licences has moved; older copies give its former address.
+        for version in dict.fromkeys((text, terms + end, terms)):
+            former = re.sub(r"51 Franklin Street, Fifth Floor,\s+Boston,\s+MA\s+02110-1301",
+                            "59 Temple Place, Suite 330, Boston, MA 02111-1307", version)
+            found += [(file.name.removesuffix(".txt"), text) for text in dict.fromkeys((version, former))]
+    return found
+
+
+def all_licenses() -> list[tuple[str, str]]:
+    """All known texts and notices, each with its licence."""
+    named = [(license, notice.format(name)) for license, names in NAMES.items() for name in names for notice in NOTICES]
+    long = long_texts()
+    identifiers = sorted({license for license, _ in [*KNOWN_LICENSES, *named, *long]})
+    return [*KNOWN_LICENSES, *named, *long, *((name, f"SPDX-License-Identifier: {name}") for name in identifiers)]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from tillroll.llm.license_texts import KNOWN_LICENSES
+from tillroll.llm.license_texts import all_licenses
 
 # Spellings held to be equivalent in licence texts: what is replaced, and by what.
 EQUIVALENT_SPELLINGS = (
@@ -56,10 +56,9 @@ def digest(text: str | None) -> bytes | None:
     return hashlib.blake2b(words.encode("utf-8", "replace"), digest_size=16).digest() if words else None
 
 
-def known_licenses(spark: SparkSession, texts=KNOWN_LICENSES) -> DataFrame:
-    """Known licence texts as a table (license, text)."""
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Known licence texts, or those given, as a table (license, text)."""
+    return spark.createDataFrame(pd.DataFrame(texts or all_licenses(), columns=["license", "text"]), "license string, text string")
 
 
 @F.pandas_udf(BinaryType())
