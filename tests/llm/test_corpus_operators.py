@@ -195,6 +195,21 @@ text<br>next</p><ul><li>One</li></ul><div class="ad">Buy this now</div><p>Last.<
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><main>{}</main><div class="sidebar">Other words</div></div>',
+    '<div class="has-sidebar"><article>{}</article></div>',
+    '<main><div class="has-sidebar"><article>{}</article></div></main>',
+    '<form id="aspnetForm"><nav>Home</nav><article>{}</article></form>',
+    '<form id="aspnetForm"><nav>Home</nav><div>{}</div></form>',
+    '<article>{}<div class="related"><article>Another story</article></div></article>',
+    '<article>{}</article><aside><article>Another story</article></aside>',
+    '<div>{}</div><form>Your name</form>',
+])
+def test_main_text_is_found_in_wrappers_but_not_in_asides(page):
+    text = "The words of this story are " + "many " * 60 + "indeed"
+    assert main_text.main_text(f"<html><body>{page.format(f'<p>{text}</p>')}</body></html>", main_text.tag_costs({})) == text
+
+
 def test_licenses_match_in_canonical_form_only_as_a_whole(spark):
     text = "Copyright (c) 2020 Someone\n\nRELEASED under the MIT Licence"
     docs = spark.createDataFrame([(1, text), (2, "A text.\nLicensed under CC BY-NC 4.0."), (3, None), (4, "")], "doc_id long, text string")

@@ -42,6 +42,7 @@ ASIDE_WORDS = frozenset(
     "navbar navigation newsletter notice notices notification overlay pagination popup promo promotion "
     "recommended related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
+FORM_END = re.compile(r"</form\b", re.IGNORECASE)
 LABELLED_PAGES = 2000
 
 
@@ -54,12 +55,24 @@ def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
     return not words.isdisjoint(("comment", "comments") if name in MAIN else ASIDE_WORDS)
 
 
+def _holds_most_words(page: str, start: int) -> bool:
+    """Whether the form that begins at `start` holds over half of the page's words."""
+    end = FORM_END.search(page, start)
+    inside = MARKUP.sub(" ", page[start:end.start() if end else len(page)])
+    return 2 * len(inside.split()) > len(MARKUP.sub(" ", page).split())
+
+
 def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The page's tags and texts in order: (tag name, text, within an aside, within main)."""
-    open_elements: list[tuple[str, bool, bool]] = []
+    """The page's tags and texts in order: (tag name, text, within an aside, within main).
+
+    A class such as `has-sidebar` may stand on what wraps the main text, and a form may wrap the
+    whole page.  So an article or main element in them is no aside, unless it stands in another
+    article or in an element that never holds main text; nor is a form with most of the words.
+    """
+    open_elements: list[tuple[str, bool, bool, bool]] = []
     at = 0
     for markup in MARKUP.finditer(page):
-        _, aside, main = open_elements[-1] if open_elements else ("", False, False)
+        _, aside, main, settled = open_elements[-1] if open_elements else ("", False, False, False)
         if markup.start() > at:
             yield "", page[at:markup.start()], aside, main
         at = markup.end()
@@ -72,10 +85,15 @@ def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                     del open_elements[depth:]
                     break
         elif name not in VOID:
-            open_elements.append((name, aside or _is_aside(name, markup["attributes"], main), main or name in MAIN))
+            own = _is_aside(name, markup["attributes"], main)
+            if name == "form" and not aside and all(element[0] != "form" for element in open_elements):
+                own = not _holds_most_words(page, at)
+            open_elements.append((
+                name, own or aside and (settled or name not in MAIN), main or name in MAIN,
+                settled or name == "article" or own and (name == "header" or name in ASIDE_ELEMENTS and name != "form")))
         yield name, "", aside, main
     if at < len(page):
-        yield "", page[at:], *(open_elements[-1][1:] if open_elements else (False, False))
+        yield "", page[at:], *(open_elements[-1][1:3] if open_elements else (False, False))
 
 
 def tag_costs(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
