@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small rows; all texts are made up."""
 
 import hashlib
+import json
 import os
 import random
 
@@ -152,6 +153,18 @@ def test_token_ids_equal_those_of_the_tokenizer(texts):
         assert np.frombuffer(ids.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_have_their_own_ids(tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        content = json.load(file)
+    first = content["added_tokens"][0]
+    content["added_tokens"] += [first | {"id": 50257, "content": "<|endoftext|>>"}, first | {"id": 50258, "content": "<pad>"}]
+    (tmp_path / "more.json").write_text(json.dumps(content), encoding="utf-8")
+    for path in (file.name, str(tmp_path / "more.json")):
+        ids, tokenizer = packing.TokenIds(path), Tokenizer.from_file(path)
+        for text in ["<|endoftext|>", "a b<|endoftext|> c  <|endoftext|><|endoftext|>>\n d ", "a <pad> b <|endoftext| > <|ENDOFTEXT|>"]:
+            assert np.frombuffer(ids.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_languages_learn_families_and_members(spark, no_docs):
     rng = random.Random(5)
     syllables = {"en": ["th", "ing", "ed", "wh"], "de": ["sch", "ung", "pf", "ge"], "fr": ["eau", "oi", "que"], "es": ["ción", "os", "ñ"]}

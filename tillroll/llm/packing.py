@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -41,8 +42,8 @@ def byte_level_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     """The byte-level BPE of a tokenizer file, in the faster of the two libraries.
 
     Such a file writes bytes as characters: printable ones stand for themselves, the others
-    for the characters from 256 up, in order.  Ids are in the order of merges.  The strings of
-    special tokens are ordinary text.
+    for the characters from 256 up, in order.  Ids are in the order of merges.  Added tokens,
+    such as the end of a text, are no part of it; see `added_tokens`.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = json.load(file)
@@ -55,6 +56,16 @@ def byte_level_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """Tokens that a tokenizer file adds to its vocabulary, and their ids.
+
+    They are found in a text before it is split into words.  Their flags for white space and
+    whole words are not read.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class TokenIds(dict):
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
@@ -64,6 +75,9 @@ class TokenIds(dict):
 
     def __init__(self, tokenizer_file: str, most: int = 500_000):
         self.encoding = byte_level_encoding(tokenizer_file)
+        self.added = {token: array("I", [n]).tobytes() for token, n in added_tokens(tokenizer_file).items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.borders = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.added else None
         self.most = most
 
     def __missing__(self, word: str) -> bytes:
@@ -78,6 +92,11 @@ class TokenIds(dict):
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
+        if self.borders and self.borders.search(text):
+            return b"".join(self.added.get(part) or self._encode_words(part) for part in self.borders.split(text))
+        return self._encode_words(text)
+
+    def _encode_words(self, text: str) -> bytes:
         if "  " in text or text[-1:] == " ":
             return self._look_up(text)
         first, *words = text.split(" ")
