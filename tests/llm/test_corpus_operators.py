@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -84,12 +85,11 @@ def test_repeated_lines_equal_all_pairs_of_lines(docs, no_docs, texts):
     want, earlier = set(), []
     for doc_id, text in sorted(texts.items()):
         for number, line in enumerate((text or "").split("\n")):
-            split = line.lower().split()
-            shingles = {tuple(split[i:i + 5]) for i in range(max(1, len(split) - 4))} if split else set()
-            if shingles and any(len(shingles & other) >= 0.8 * len(shingles | other) for other in earlier):
+            split = set(line.lower().split())
+            if split and any(len(split & other) >= 0.8 * len(split | other) for other in earlier):
                 want.add((doc_id, number))
-            if shingles:
-                earlier.append(shingles)
+            if split:
+                earlier.append(split)
     assert got == want and want
     cleaned = line_dedup.remove_repeated_lines(docs)
     assert cleaned.columns == docs.columns and cleaned.count() == len(texts)
@@ -103,6 +103,43 @@ def test_short_lines_that_repeat_are_removed_and_blank_ones_stay(spark):
     assert got == {(2, 2), (3, 0), (3, 3)}
 
 
+def test_edited_lines_match_from_nine_words_on(spark):
+    """Lines of few different words, edited in every way that still matches and in ways that do not."""
+    rng = random.Random(11)
+    lines = []
+    for _ in range(250):
+        line = rng.sample("abcdefghijklmnopqrstuvwxyz", rng.randrange(1, 16))
+        lines.append(line)
+        for _ in range(rng.randrange(3)):
+            edited = [word for word in line if rng.random() > 0.1] + rng.sample("ABCDEF0123", rng.randrange(3))
+            rng.shuffle(edited)
+            lines.append(edited)
+    rng.shuffle(lines)
+    rows = [(i, "\n".join(" ".join(line) for line in lines[i:i + 5])) for i in range(0, len(lines), 5)]
+    got = {(r["doc_id"], r["line"]) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [{word.lower() for word in line} for line in lines]
+    want = {(i // 5 * 5, i % 5) for i, one in enumerate(sets) if one and any(
+        len(one & other) >= 0.8 * len(one | other) - 1e-9 for other in sets[:i] if other)}
+    assert got == want and len(want) > 50
+
+
+def test_lines_that_differ_in_numbers_stay(spark):
+    # These numbers once had equal short hashes.
+    rows = [(1, "Item 530616037313 sold"), (2, "Item 78277255996 sold")]
+    assert line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
+def test_keys_are_shared_whatever_the_size_of_a_chunk(monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = np.stack((rng.integers(0, 300, 2000), rng.integers(0, 6, 2000), np.arange(2000)))
+    several = {key for key in set(rows[0].tolist()) if len(set(rows[1, rows[0] == key].tolist())) > 1}
+    for chunk in (10, 300, 5000):
+        monkeypatch.setattr(line_dedup, "CHUNK_KEYS", chunk)
+        batches = (pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, i:i + 50]], ["key", "digest", "at"]) for i in range(0, 2000, 50))
+        got = {tuple(r.values())[:2] for batch in line_dedup.shared_keys(batches) for r in batch.to_pylist()}
+        assert got == {(k, d) for k, d, _ in rows.T.tolist() if k in several}
+
+
 def test_near_duplicates_equal_all_pairs_of_fingerprints(docs, no_docs, texts):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     prints = {i: simhash.simhash(text) & (1 << 64) - 1 for i, text in texts.items()}

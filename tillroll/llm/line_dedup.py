@@ -1,9 +1,10 @@
 """Remove lines that nearly repeat an earlier line: an exact set-similarity join.
 
-A line is the set of its five-word shingles, and a shorter line is one shingle as a whole; two
-lines match if the sets' Jaccard similarity reaches a threshold.  Each line's shingles are ordered from rare to common.  Two matching
-lines must then share a shingle among their first few (the prefix), so only lines that do are
-compared, and of those only the ones whose sizes and positions still allow a match.
+A line is the set of its words; two lines match if the sets' Jaccard similarity reaches a
+threshold.  Each line's words are ordered from rare to common over the whole corpus.  Matching
+lines then share two neighbouring words near the beginning of this order (the prefix), so only
+lines that do are compared, and of those only the ones whose sizes and positions still allow a
+match.  Every comparison is made on the words themselves.
 """
 
 from __future__ import annotations
@@ -17,17 +18,21 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_intdigest
 
 from tillroll.llm.tables import in_cells, whole_groups, written
 
-SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# Shingles are counted by a hash of this many values, whatever the size of the corpus.
+# Words are counted by a hash of this many values, whatever the size of the corpus.
 RARITY_BITS = 20
-# Text and lines that are split into shingles at a time.
+# Text and lines that are split into words at a time.
 CHUNK_CHARS, CHUNK_LINES = 1 << 18, 1 << 12
 GROUP_ROWS = 2000
-LINES = "doc_id long, line int, size int, signature long, prefix array<long>"
+# Prefix keys that a task looks through at a time.
+CHUNK_KEYS = 1 << 20
+LINES = "doc_id long, line int, digest long, check long, size int, keys array<long>"
+# White space and control characters part words; A-Z is lowered.
+WORD_BYTES = bytes(32 if b <= 32 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 @lru_cache(maxsize=1)
@@ -37,76 +42,64 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(np.full(n, factor, np.uint64)) for factor in (base, pow(base, -1, 1 << 64)))
 
 
-def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word of the lines, A-Z in lower case, and the line of each.
+def normalised(line: str) -> bytes:
+    """The words of a line, joined by single spaces."""
+    return b" ".join(line.encode("utf-8", "replace").translate(WORD_BYTES).split())
+
+
+def word_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of normalised lines, and the line of each.
 
     A word's hash is a polynomial of its bytes, taken from running sums over all bytes.
     """
-    data = np.frombuffer(("\n".join(lines) + "\n").encode("utf-8", "replace").lower(), np.uint8)
+    data = np.frombuffer(b"\n".join(lines) + b"\n", np.uint8)
     powers, inverses = _powers(1 << max(19, len(data).bit_length()))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(data * powers[:len(data)], dtype=np.uint64)))
     bounds = np.flatnonzero(np.diff((data > 32).view(np.int8), prepend=0))
     starts, ends = bounds[::2], bounds[1::2]
     hashes = (sums[ends] - sums[starts]) * inverses[starts]
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ hashes >> np.uint64(32), np.cumsum(data == 10)[starts]
 
 
-def prefix_size(size: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
-    """How many of a line's rarest shingles must be looked at to find every match.
+def prefix_pairs(size: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
+    """How many neighbouring pairs of a line's rarest words must be looked at to find every match.
 
-    None for a set so small that only an equal one can match: one shingle more is too many.
+    A word that only this line has breaks at most two of its pairs, and one that only the other
+    has breaks one.  For lines that match, these are `2 * (1 - threshold) * size` at most.
     """
-    prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
-    return np.where(size < threshold * (size + 1) - 1e-9, 0, prefix)
+    return np.minimum(size - 1, np.floor(2 * (1 - threshold) * size + 1e-9).astype(np.int64) + 1)
 
 
-def line_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all five-word shingles of the lines, and the line of each, in order.
+def ordered_words(lines: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct words, from rare to common, and the line of each.
 
-    A line of one to four words has one shingle, of all its words.
-    """
-    codes, line = word_hashes(lines)
-    if not len(line):
-        return codes, line
-    first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
-    size = np.diff(np.append(first, len(line)))
-    left = np.repeat(first + size, size) - np.arange(len(line))
-    starts = np.flatnonzero((left >= SHINGLE_WORDS) | (left == np.repeat(size, size)))
-    left = left[starts]
-    shingles = np.zeros(len(starts), np.uint64)
-    for i in range(SHINGLE_WORDS):
-        word = codes[np.minimum(starts + i, len(codes) - 1)]
-        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + np.where(i < left, word, np.uint64(0))
-    shingles ^= shingles >> np.uint64(32)
-    shingles *= np.uint64(0xD6E8FEB86659FD93)
-    return shingles, line[starts]
-
-
-def ordered_sets(lines: list[str], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's distinct shingles, from rare to common, and the line of each.
-
-    A shingle is a number of 52 bits, rarity before hash, so that numbers sort by rarity.
+    A word is a number of 52 bits, rarity before hash, so that numbers sort by rarity.
     """
-    shingles, line = line_shingles(lines)
-    common = rarity[shingles >> np.uint64(64 - RARITY_BITS)].astype(np.uint64)
-    keys = np.sort(line.astype(np.uint64) << np.uint64(52) | common << np.uint64(44) | shingles >> np.uint64(20))
+    words, line = word_hashes(lines)
+    common = rarity[words >> np.uint64(64 - RARITY_BITS)].astype(np.uint64)
+    keys = np.sort(line.astype(np.uint64) << np.uint64(52) | common << np.uint64(44) | words >> np.uint64(20))
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
     return keys & np.uint64((1 << 52) - 1), (keys >> np.uint64(52)).astype(np.int64)
 
 
-def _chunks(rows: Iterable[tuple[int, str, Iterable[int] | None]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
-    """Lines of some documents at a time, with their doc_ids and line numbers.
+def _chunks(rows: Iterable[tuple[int, str, Iterable[int] | None]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Normalised lines of some documents at a time, with their doc_ids and line numbers.
 
-    Each row is a doc_id, a text, and the numbers of the lines to take (None: all).
+    Each row is a doc_id, a text, and the numbers of the lines to take (None: all).  Lines
+    without a word are left out.
     """
     ids, numbers, lines, chars = [], [], [], 0
     for doc_id, text, wanted in rows:
         split = text.split("\n")
         for number in range(len(split)) if wanted is None else wanted:
+            line = normalised(split[number])
+            if not line:
+                continue
             ids.append(doc_id)
             numbers.append(number)
-            lines.append(split[number])
-            chars += len(split[number])
+            lines.append(line)
+            chars += len(line)
             if chars > CHUNK_CHARS or len(lines) == CHUNK_LINES:
                 yield np.array(ids, np.int64), np.array(numbers, np.int32), lines
                 ids, numbers, lines, chars = [], [], [], 0
@@ -118,21 +111,21 @@ def _whole(batch: pa.RecordBatch) -> Iterator[tuple[int, str, None]]:
     return ((doc_id, text.as_py(), None) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]))
 
 
-def shingle_rarity(docs: DataFrame) -> np.ndarray:
-    """How common shingles are over all documents, as the logarithm of hashed counts."""
+def word_rarity(docs: DataFrame) -> np.ndarray:
+    """How common words are over all documents, as the logarithm of hashed counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
-            for _, _, lines in _chunks(_whole(batch)):
-                shingles, _ = line_shingles(lines)
-                total += np.bincount((shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
+            for text in batch["text"]:
+                words, _ = word_hashes([normalised(text.as_py())])
+                np.add.at(total, (words >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
         slots = total.reshape(256, -1)
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(256), pa.int32()), "counts": pa.array(list(slots))})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"part": frame["part"][:1], "counts": [np.sum(frame["counts"].to_list(), axis=0)]})
 
-    parts = docs.select("doc_id", "text").mapInArrow(count, "part int, counts array<long>")
+    parts = docs.select("text").mapInArrow(count, "part int, counts array<long>")
     total = np.zeros((256, (1 << RARITY_BITS) // 256), np.int64)
     for row in parts.groupBy("part").applyInPandas(add, parts.schema).collect():
         total[row["part"]] = row["counts"]
@@ -140,46 +133,76 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _lines(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
-    """Every line with a word: its size, a hash of its set, and its prefix."""
+    """Every line with a word: a digest of its words in two parts, its size, and its prefix keys."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, numbers, lines in _chunks(_whole(batch)):
-                shingles, line = ordered_sets(lines, rarity)
-                if not len(line):
-                    continue
+                words, line = ordered_words(lines, rarity)
                 start = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
                 size = np.diff(np.append(start, len(line)))
-                prefix = prefix_size(size, threshold)
-                in_prefix = np.arange(len(line)) - np.repeat(start, size) < np.repeat(prefix, size)
-                offsets = np.concatenate(([0], np.cumsum(prefix))).astype(np.int32)
+                pairs = prefix_pairs(size, threshold)
+                place = np.arange(len(line)) - np.repeat(start, size)
+                first = np.flatnonzero(place < np.repeat(pairs, size))
+                keys = (words[first] * np.uint64(0x9E3779B97F4A7C15) ^ words[first + 1]) * np.uint64(0xBF58476D1CE4E5B9)
+                offsets = np.concatenate(([0], np.cumsum(pairs))).astype(np.int32)
+                digests = np.frombuffer(b"".join(xxh3_128_intdigest(x).to_bytes(16, "little") for x in lines), np.int64)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids[line[start]], "line": numbers[line[start]], "size": size.astype(np.int32),
-                    "signature": np.add.reduceat(shingles, start).view(np.int64),
-                    "prefix": pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles[in_prefix].view(np.int64)))})
+                    "doc_id": ids, "line": numbers, "digest": digests[::2], "check": digests[1::2],
+                    "size": size.astype(np.int32),
+                    "keys": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64)))})
 
     return docs.mapInArrow(describe, LINES)
 
 
-def _sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """The whole shingle set of the lines whose numbers are in the column `lines`."""
+def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows of (key, digest, at) with all of a key in one task, those whose key has other digests.
+
+    A task remembers one row for each distinct key, so a key with any number of rows takes no
+    more memory than others.
+    """
+    seen, given = np.empty((3, 0), np.int64), np.empty(0, bool)
+    for rows in _large(batches):
+        rows = np.concatenate((seen, rows), axis=1)
+        order = np.argsort(rows[0], kind="stable")
+        rows, given = rows[:, order], np.concatenate((given, np.zeros(len(order) - len(given), bool)))[order]
+        start = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
+        other = rows[1] != np.repeat(rows[1, start], np.diff(np.append(start, len(order))))
+        several = np.logical_or.reduceat(other, start)
+        other[start[several & ~given[start]]] = True
+        seen, given = rows[:, start], given[start] | several
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in rows[:, other]], ["key", "digest", "at"])
+
+
+def _large(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The columns of many small batches at a time."""
+    waiting, n = [], 0
+    for batch in batches:
+        waiting.append(np.stack([column.to_numpy() for column in batch.columns]))
+        n += batch.num_rows
+        if n >= CHUNK_KEYS:
+            yield np.concatenate(waiting, axis=1)
+            waiting, n = [], 0
+    if n:
+        yield np.concatenate(waiting, axis=1)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """The words of the lines whose numbers are in the column `lines`."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for ids, numbers, lines in _chunks(zip(batch["doc_id"], batch["text"], batch["lines"])):
-                shingles, line = ordered_sets(lines, rarity)
-                cuts = np.searchsorted(line, np.arange(1, len(lines)))
-                yield pd.DataFrame({"doc_id": ids, "line": numbers,
-                                    "shingles": [part.tobytes() for part in np.split(shingles, cuts)]})
+                yield pd.DataFrame({"doc_id": ids, "line": numbers, "words": lines})
 
-    return docs.mapInPandas(describe, "doc_id long, line int, shingles binary")
+    return docs.mapInPandas(describe, "doc_id long, line int, words binary")
 
 
 def earlier_matches(group: pd.DataFrame, threshold: float = THRESHOLD) -> list[tuple[int, int]]:
-    """For lines that share prefix shingles, in order, those that match an earlier one, and that one.
+    """For lines that share prefix keys, in order, those that match an earlier one, and that one.
 
     Each line stops at its first match, so a group of many versions of one line costs little.
     """
     sizes, places = group["size"].tolist(), group["place"].tolist()
-    sets = [set(np.frombuffer(data, np.uint64).tolist()) for data in group["shingles"]]
+    sets = [frozenset(words.split()) for words in group["words"]]
     found = []
     for later in range(1, len(sets)):
         for earlier in range(later):
@@ -198,33 +221,30 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     Args:
         docs: doc_id (unique whole numbers) and text; other columns are ignored.
-        threshold: least Jaccard similarity of a match.
+        threshold: least Jaccard similarity of a match, above one half.
 
     Earlier means a smaller doc_id, or the same document and a smaller line number, from 0.
-    Lines are judged on the input, whether or not the earlier one is itself removed.  Lines of
-    fewer than five words match if all their words are equal.  Lines without a word and null
-    texts are never matched.
+    Lines are judged on the input, whether or not the earlier one is itself removed.  Words
+    are compared with A-Z in lower case.  Lines without a word and null texts are never matched.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
-    rarity = shingle_rarity(docs)
+    rarity = word_rarity(docs)
     lines = written(_lines(docs, rarity, threshold), "lines")
-    # Lines with equal sets match whatever the threshold; only the first goes on.
-    by_signature = lines.groupBy("signature")
-    copies = lines.select("doc_id", "line", "signature").join(
-        by_signature.agg(F.min(F.struct("doc_id", "line")).alias("first")), "signature").where(
-        F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
-    sources = by_signature.agg(F.min(F.struct("doc_id", "line", "size", "prefix")).alias("first")).select("first.*")
-    # Shingles that the same lines share are one group: comparing these lines once is enough.
-    sharing = Window.partitionBy("shingle")
-    shared = (
-        sources.select("doc_id", "line", "size", F.posexplode("prefix").alias("place", "shingle"))
-        .withColumn("sharing", F.count("*").over(sharing))
-        .withColumn("group", F.bit_xor(F.xxhash64("doc_id", "line")).over(sharing)).where("sharing > 1")
-        .groupBy("doc_id", "line", "size", "group").agg(F.min("place").alias("place"))
-    )
-    shared = written(shared, "shared")
+    # Lines of the same words in the same order match whatever the threshold; only the first goes on.
+    firsts = lines.groupBy("digest", "check").agg(F.min(F.struct("doc_id", "line", "size")).alias("first"))
+    copies = lines.select("doc_id", "line", "digest", "check").join(firsts, ["digest", "check"]).where(
+        "doc_id != first.doc_id or line != first.line").select("doc_id", "line")
+    at = F.shiftleft(F.col("size").cast("long"), 32) + F.col("place")
+    entries = lines.select("digest", "size", F.posexplode("keys").alias("place", "key")).select("key", "digest", at.alias("at"))
+    found = entries.repartition("key").mapInArrow(shared_keys, entries.schema).distinct()
+    # Keys that the same lines share are one group: comparing these lines once is enough.
+    sharing = Window.partitionBy("key")
+    groups = found.withColumn("group", F.bit_xor(F.xxhash64("digest")).over(sharing)).groupBy("digest", "group").agg(
+        F.min("at").alias("at"))
+    shared = written(groups.join(firsts, "digest").select(
+        "group", "digest", "first.*", F.col("at").bitwiseAND((1 << 32) - 1).cast("int").alias("place")), "shared")
     wanted = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    sets = _sets(docs.join(wanted, "doc_id"), rarity)
+    texts = _texts(docs.join(wanted, "doc_id"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["group", "cell"]):
@@ -234,7 +254,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                     yield group.iloc[later][["doc_id", "line"]]
 
     near = (
-        in_cells(shared, "group", "doc_id", GROUP_ROWS).join(sets, ["doc_id", "line"])
+        in_cells(shared, "group", "digest", GROUP_ROWS).join(texts, ["doc_id", "line"])
         .repartition("group", "cell").sortWithinPartitions("group", "cell", "doc_id", "line")
         .mapInPandas(compare, "doc_id long, line int")
     )
