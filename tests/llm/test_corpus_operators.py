@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -260,6 +261,30 @@ def test_main_text_is_found_in_wrappers_but_not_in_asides(page):
     assert main_text.main_text(f"<html><body>{page.format(f'<p>{text}</p>')}</body></html>", main_text.tag_costs({})) == text
 
 
+@pytest.mark.parametrize("unit", [
+    "<a", "<a b=\"", "<a b=\">", "<a b='>x", "<!--", "<![CDATA[", "<form>a", "<form></form>", "<svg>x", "<script>", "</b><div>",
+    "<", "<p class=", "<select>a</select>", "<div>", "</p>", "<a <b>", "&", "<!", "<form a='", "<title/>",
+])
+def test_any_page_takes_time_in_proportion_to_its_length(unit):
+    """Malformed on purpose."""
+    started = time.process_time()
+    main_text.main_text(unit * (1_000_000 // len(unit)), main_text.tag_costs({}))
+    assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize("before", [
+    "<svg>", "<object data=x>", "<noscript>", "<template>", "<select>", "<iframe>", "<!-- ", "<![CDATA[ >", "<p title=\"x>", "<div><b>",
+])
+def test_text_after_what_is_not_closed_stays(before):
+    """Malformed on purpose."""
+    assert main_text.main_text(f"<p>One two</p>{before}<p>three {'more ' * 9}four</p>", {}).endswith("more four")
+
+
+def test_content_that_is_no_text_goes():
+    page = "One <script>if (a < b) '</p>'</script ><STYLE>p > a {}</style>two<!-- <p>no</p> --> <svg><text>no</text></svg>three<svg/> four"
+    assert main_text.main_text(page, {}) == "One two three four"
+
+
 def test_licenses_match_in_canonical_form_only_as_a_whole(spark):
     text = "Copyright (c) 2020 Someone\n\nRELEASED under the MIT Licence"
     docs = spark.createDataFrame([(1, text), (2, "A text.\nLicensed under CC BY-NC 4.0."), (3, None), (4, "")], "doc_id long, text string")

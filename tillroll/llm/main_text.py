@@ -13,19 +13,22 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A comment, an element whose content is no text, or a tag; a `<` elsewhere is text.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)"
-    r"|<(script|style|template|noscript|iframe|object|svg|math|title|textarea|select)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?:/>|>.*?(?:</\1\s*>|$))"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+# The beginning of a comment, a tag, or a declaration; a `<` elsewhere is text.
+OPENING = re.compile(r"<(?:!--|!\[CDATA\[|(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)|[!?/])")
+# The rest of a tag, with quoted values and without.
+QUOTED_REST = re.compile(r"""((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>""")
+PLAIN_REST = re.compile(r"([^>]*+)>")
+# Elements whose content is no text.  The first ones hold no tags either, so one that is not
+# closed goes on to the end of the page; of others, only the tag itself is left out then.
+RAW_ELEMENTS = frozenset("script style title textarea".split())
+TEXTLESS_ELEMENTS = RAW_ELEMENTS | frozenset("template noscript iframe object svg math select".split())
+CLOSINGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>", re.IGNORECASE) for name in TEXTLESS_ELEMENTS}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 # Elements that stay within a line of text; all others begin and end a block.
@@ -42,7 +45,6 @@ ASIDE_WORDS = frozenset(
     "navbar navigation newsletter notice notices notification overlay pagination popup promo promotion "
     "recommended related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
-FORM_END = re.compile(r"</form\b", re.IGNORECASE)
 LABELLED_PAGES = 2000
 
 
@@ -55,11 +57,73 @@ def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
     return not words.isdisjoint(("comment", "comments") if name in MAIN else ASIDE_WORDS)
 
 
-def _holds_most_words(page: str, start: int) -> bool:
-    """Whether the form that begins at `start` holds over half of the page's words."""
-    end = FORM_END.search(page, start)
-    inside = MARKUP.sub(" ", page[start:end.start() if end else len(page)])
-    return 2 * len(inside.split()) > len(MARKUP.sub(" ", page).split())
+def markup(page: str) -> Iterator[tuple[str, str, bool, str]]:
+    """The tags of a page in order: (text before it, name, whether it ends an element, attributes).
+
+    Comments and elements without text have an empty name, as has what ends the page.  Time
+    is in proportion to the page however it is malformed: once no end is found for a comment,
+    a quoted value or an element, none is looked for again.
+    """
+    at, text_from, rest_of_tag = 0, 0, QUOTED_REST
+    missing: set[str] = set()
+
+    def end_of(what: str, closing: re.Pattern[str] | str, start: int) -> int:
+        """Where what begins before `start` ends, or -1."""
+        if what in missing:
+            return -1
+        if isinstance(closing, str):
+            found = page.find(closing, start)
+            end = found + len(closing) if found >= 0 else -1
+        else:
+            match = closing.search(page, start)
+            end = match.end() if match else -1
+        if end < 0:
+            missing.add(what)
+        return end
+
+    while opening := OPENING.search(page, at):
+        text, name = page[text_from:opening.start()], (opening["name"] or "").lower()
+        if not name:
+            closing = {"<!--": "-->", "<![CDATA[": "]]>"}.get(opening[0], ">")
+            # A comment may be as short as `<!-->`.
+            end = end_of(closing, closing, opening.start() + 2 if closing == "-->" else opening.end())
+            at = end if end >= 0 else end_of(">", ">", opening.end())
+            if at < 0:
+                break
+            text_from = at
+            yield text, "", False, ""
+            continue
+        rest = rest_of_tag.match(page, opening.end())
+        if rest is None and rest_of_tag is QUOTED_REST:
+            # A quote is open up to the end of the page: from here on quotes mean nothing.
+            rest_of_tag = PLAIN_REST
+            rest = rest_of_tag.match(page, opening.end())
+        if rest is None:
+            break
+        at = rest.end()
+        if name in TEXTLESS_ELEMENTS and not opening["end"]:
+            if not rest[1].endswith("/"):
+                end = end_of(name, CLOSINGS[name], at)
+                at = len(page) if end < 0 and name in RAW_ELEMENTS else max(at, end)
+            name = ""
+        text_from = at
+        yield text, name, bool(opening["end"]), rest[1]
+    yield page[text_from:], "", False, ""
+
+
+def _main_forms(tags: list[tuple[str, str, bool, str]]) -> set[int]:
+    """Places of the tags that begin a form with over half of the page's words."""
+    if all(name != "form" for _, name, _, _ in tags):
+        return set()
+    words = list(accumulate(len(text.split()) for text, _, _, _ in tags))
+    found, after = set(), words[-1]
+    for i in range(len(tags) - 1, -1, -1):
+        _, name, ends, _ = tags[i]
+        if name == "form" and ends:
+            after = words[i]
+        elif name == "form" and 2 * (after - words[i]) > words[-1]:
+            found.add(i)
+    return found
 
 
 def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
@@ -69,31 +133,31 @@ def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     whole page.  So an article or main element in them is no aside, unless it stands in another
     article or in an element that never holds main text; nor is a form with most of the words.
     """
+    tags = list(markup(page))
+    main_forms = _main_forms(tags)
     open_elements: list[tuple[str, bool, bool, bool]] = []
-    at = 0
-    for markup in MARKUP.finditer(page):
+    open_names: Counter[str] = Counter()
+    for i, (text, name, ends, attributes) in enumerate(tags):
         _, aside, main, settled = open_elements[-1] if open_elements else ("", False, False, False)
-        if markup.start() > at:
-            yield "", page[at:markup.start()], aside, main
-        at = markup.end()
-        name = (markup["name"] or "").lower()
+        if text:
+            yield "", text, aside, main
         if not name:
             continue
-        if markup["end"]:
-            for depth in range(len(open_elements) - 1, -1, -1):
-                if open_elements[depth][0] == name:
-                    del open_elements[depth:]
+        if ends:
+            while open_names[name]:
+                closed = open_elements.pop()[0]
+                open_names[closed] -= 1
+                if closed == name:
                     break
         elif name not in VOID:
-            own = _is_aside(name, markup["attributes"], main)
-            if name == "form" and not aside and all(element[0] != "form" for element in open_elements):
-                own = not _holds_most_words(page, at)
+            own = _is_aside(name, attributes, main)
+            if name == "form" and not aside and not open_names["form"]:
+                own = i not in main_forms
             open_elements.append((
                 name, own or aside and (settled or name not in MAIN), main or name in MAIN,
                 settled or name == "article" or own and (name == "header" or name in ASIDE_ELEMENTS and name != "form")))
+            open_names[name] += 1
         yield name, "", aside, main
-    if at < len(page):
-        yield "", page[at:], *(open_elements[-1][1:3] if open_elements else (False, False))
 
 
 def tag_costs(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
@@ -117,11 +181,14 @@ def count_tags(page: str | None) -> Counter:
 def learn_tag_costs(pages: DataFrame, labelled: int = LABELLED_PAGES) -> dict[str, float]:
     """Learn tag costs from pages that label their main text as `article` or `main`.
 
-    At most `labelled` pages are read for this, those first by a hash of their html, so equal
-    tables teach equal costs.  Only sums per tag reach the driver.
+    About `labelled` pages are learned from, those first by a hash of page_id and html, so equal
+    tables teach equal costs.  The hashes alone tell which; the pages stay in their tasks, and
+    only sums per tag reach the driver.
     """
-    sample = pages.select("html").where(F.lower("html").rlike("<(article|main)[ >]")).select(
-        "html", F.xxhash64("html").alias("order")).orderBy("order").limit(labelled)
+    found = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select(
+        "html", F.xxhash64("page_id", "html").alias("order"))
+    last = found.select("order").orderBy("order").limit(labelled).agg(F.max("order")).first()[0]
+    sample = found.where(F.col("order") <= F.lit(last))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
