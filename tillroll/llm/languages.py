@@ -30,6 +30,8 @@ FAMILIES = {
 }
 FAMILY_OF = {language: family for family, members in FAMILIES.items() for language in members}
 FEATURES = 4096
+# The sampled texts are dealt to this many tasks, each of which keeps its share in memory.
+TRAINING_TASKS = 8
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes that are no letters become spaces; A-Z is lowered before.
@@ -100,8 +102,8 @@ def _training_rows(labelled: DataFrame, per_language: int) -> DataFrame:
                     rows += [(language, trigram_features(t).tolist()) for t in (text, " ".join(text.split()[:4]))]
             yield pd.DataFrame(rows, columns=["lang", "shares"])
 
-    return labelled.where(wanted).select("text", "lang").mapInPandas(
-        describe, "lang string, shares array<float>").select("lang", array_to_vector("shares").alias("features")).coalesce(8)
+    return labelled.where(wanted).select("text", "lang").repartition(TRAINING_TASKS).mapInPandas(
+        describe, "lang string, shares array<float>").select("lang", array_to_vector("shares").alias("features"))
 
 
 def train_languages(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
