@@ -150,9 +150,11 @@ def draw_slots(targets: DataFrame, block: int = BLOCK_WORDS, shard_blocks: int =
                 yield source_slots(source, size, first, count, words, block, seed).assign(source=source, shard=shard)[
                     ["source", "shard", "position", "pass", "first_word", "words"]]
 
+    # The few rows of this plan stand for many slots, so they keep to a given number of tasks.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return planned.select("source", "source_size", "target", "shards").mapInPandas(
         deal, "source string, size long, taken long, shard long, first long, count long").repartition(
-        "source", "shard").mapInPandas(fill, SLOTS)
+        tasks, "source", "shard").mapInPandas(fill, SLOTS)
 
 
 def fill_slots(placed: DataFrame, slots: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
@@ -207,7 +209,9 @@ def count_mixed_words(docs: DataFrame) -> DataFrame:
     order = Window.orderBy(F.col("source").asc_nulls_last())
     targets = written(set_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
         "weight", alternating_weights(F.row_number().over(order)))), "targets")
-    taken = fill_slots(placed, draw_slots(targets)).groupBy(F.col("document").alias("_document")).agg(
+    # Slots grow with the corpus; once written, Spark knows their size and joins accordingly.
+    slots = written(draw_slots(targets), "slots")
+    taken = fill_slots(placed, slots).groupBy(F.col("document").alias("_document")).agg(
         F.sum("length").alias("taken"))
     named = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return placed.join(taken, F.col("document") == F.col("_document"), "left").join(
