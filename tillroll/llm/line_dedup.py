@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_intdigest
+from xxhash import xxh3_128_digest
 
 from tillroll.llm.tables import in_cells, whole_groups, written
 
@@ -31,8 +31,10 @@ GROUP_ROWS = 2000
 # Prefix keys that a task looks through at a time.
 CHUNK_KEYS = 1 << 20
 LINES = "doc_id long, line int, digest long, check long, size int, keys array<long>"
-# White space and control characters part words; A-Z is lowered.
-WORD_BYTES = bytes(32 if b <= 32 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Prefix keys are looked through in this many parts, one after the other, which take less disk.
+KEY_PARTS = 3
+# White space and control characters part words; A-Z is lowered, and line breaks stay.
+WORD_BYTES = bytes(32 if b <= 32 and b != 10 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 @lru_cache(maxsize=1)
@@ -42,9 +44,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(np.full(n, factor, np.uint64)) for factor in (base, pow(base, -1, 1 << 64)))
 
 
-def normalised(line: str) -> bytes:
-    """The words of a line, joined by single spaces."""
-    return b" ".join(line.encode("utf-8", "replace").translate(WORD_BYTES).split())
+def normalised(text: str) -> bytes:
+    """A text in which spaces and line breaks alone part words, with A-Z in lower case."""
+    return text.encode("utf-8", "replace").translate(WORD_BYTES)
 
 
 def word_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -84,16 +86,16 @@ def ordered_words(lines: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _chunks(rows: Iterable[tuple[int, str, Iterable[int] | None]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
-    """Normalised lines of some documents at a time, with their doc_ids and line numbers.
+    """Words of the lines of some documents at a time, with their doc_ids and line numbers.
 
     Each row is a doc_id, a text, and the numbers of the lines to take (None: all).  Lines
     without a word are left out.
     """
     ids, numbers, lines, chars = [], [], [], 0
     for doc_id, text, wanted in rows:
-        split = text.split("\n")
+        split = normalised(text).split(b"\n")
         for number in range(len(split)) if wanted is None else wanted:
-            line = normalised(split[number])
+            line = b" ".join(split[number].split())
             if not line:
                 continue
             ids.append(doc_id)
@@ -113,12 +115,21 @@ def _whole(batch: pa.RecordBatch) -> Iterator[tuple[int, str, None]]:
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
     """How common words are over all documents, as the logarithm of hashed counts."""
+    def add_words(total: np.ndarray, texts: list[bytes]) -> None:
+        words, _ = word_hashes(texts)
+        np.add.at(total, (words >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
+        waiting, chars = [], 0
         for batch in batches:
             for text in batch["text"]:
-                words, _ = word_hashes([normalised(text.as_py())])
-                np.add.at(total, (words >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
+                waiting.append(normalised(text.as_py()))
+                chars += len(waiting[-1])
+                if chars > CHUNK_CHARS:
+                    add_words(total, waiting)
+                    waiting, chars = [], 0
+        add_words(total, waiting)
         slots = total.reshape(256, -1)
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(256), pa.int32()), "counts": pa.array(list(slots))})
 
@@ -144,8 +155,9 @@ def _lines(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
                 place = np.arange(len(line)) - np.repeat(start, size)
                 first = np.flatnonzero(place < np.repeat(pairs, size))
                 keys = (words[first] * np.uint64(0x9E3779B97F4A7C15) ^ words[first + 1]) * np.uint64(0xBF58476D1CE4E5B9)
+                keys >>= np.uint64(16)  # 48 bits take less room in a shuffle
                 offsets = np.concatenate(([0], np.cumsum(pairs))).astype(np.int32)
-                digests = np.frombuffer(b"".join(xxh3_128_intdigest(x).to_bytes(16, "little") for x in lines), np.int64)
+                digests = np.frombuffer(b"".join(map(xxh3_128_digest, lines)), np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": ids, "line": numbers, "digest": digests[::2], "check": digests[1::2],
                     "size": size.astype(np.int32),
@@ -196,26 +208,48 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(describe, "doc_id long, line int, words binary")
 
 
-def earlier_matches(group: pd.DataFrame, threshold: float = THRESHOLD) -> list[tuple[int, int]]:
-    """For lines that share prefix keys, in order, those that match an earlier one, and that one.
+def earlier_matches(sizes: list[int], places: list[int], words: list[bytes], threshold: float = THRESHOLD) -> list[int]:
+    """Of lines that share prefix keys, in order, those that match an earlier one.
 
     Each line stops at its first match, so a group of many versions of one line costs little.
     """
-    sizes, places = group["size"].tolist(), group["place"].tolist()
-    sets = [frozenset(words.split()) for words in group["words"]]
+    sets: list[frozenset[bytes] | None] = [None] * len(sizes)
     found = []
-    for later in range(1, len(sets)):
+    for later, size in enumerate(sizes):
         for earlier in range(later):
-            least = math.ceil(threshold / (1 + threshold) * (sizes[later] + sizes[earlier]) - 1e-9)
-            left = min(sizes[later] - places[later], sizes[earlier] - places[earlier])
-            if (min(sizes[later], sizes[earlier]) >= threshold * max(sizes[later], sizes[earlier]) - 1e-9
-                    and min(places[later], places[earlier]) + left >= least
-                    and len(sets[later] & sets[earlier]) >= least):
-                found.append((later, earlier))
+            other = sizes[earlier]
+            least = math.ceil(threshold / (1 + threshold) * (size + other) - 1e-9)
+            if (min(size, other) < threshold * max(size, other) - 1e-9 or least > (
+                    min(places[later], places[earlier]) + min(size - places[later], other - places[earlier]))):
+                continue
+            for line in (earlier, later):
+                if sets[line] is None:
+                    sets[line] = frozenset(words[line].split())
+            if len(sets[later] & sets[earlier]) >= least:
+                found.append(later)
                 break
     return found
 
 
+def _sharing(lines: DataFrame, threshold: float) -> DataFrame:
+    """Lines that share a prefix key with one of other words and of about their size.
+
+    Returns key, digest and at: the line's size and, below it, the place of the key.
+    """
+    at = F.shiftleft(F.col("size").cast("long"), 32) + F.col("place")
+    entries = lines.select("digest", "size", F.posexplode("keys").alias("place", "key")).select("key", "digest", at.alias("at"))
+    by_size = Window.partitionBy("key").orderBy("at")
+    size = F.shiftright("at", 32)
+    # If any line of a key has a size that allows a match, one of the two next in size has.
+    near = (F.lag(size).over(by_size) >= size * threshold - 1e-9) | (size >= F.lead(size).over(by_size) * threshold - 1e-9)
+    found = None
+    for part in range(KEY_PARTS):
+        shared = entries.where(F.col("key") % KEY_PARTS == part).repartition("key").mapInArrow(shared_keys, entries.schema)
+        kept = written(shared.distinct().withColumn("near", near).where("near").drop("near"), "shared_keys")
+        found = kept if found is None else found.union(kept)
+    return found
+
+
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Lines that match an earlier one: (doc_id, line), each once.
 
@@ -234,12 +268,9 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     firsts = lines.groupBy("digest", "check").agg(F.min(F.struct("doc_id", "line", "size")).alias("first"))
     copies = lines.select("doc_id", "line", "digest", "check").join(firsts, ["digest", "check"]).where(
         "doc_id != first.doc_id or line != first.line").select("doc_id", "line")
-    at = F.shiftleft(F.col("size").cast("long"), 32) + F.col("place")
-    entries = lines.select("digest", "size", F.posexplode("keys").alias("place", "key")).select("key", "digest", at.alias("at"))
-    found = entries.repartition("key").mapInArrow(shared_keys, entries.schema).distinct()
     # Keys that the same lines share are one group: comparing these lines once is enough.
     sharing = Window.partitionBy("key")
-    groups = found.withColumn("group", F.bit_xor(F.xxhash64("digest")).over(sharing)).groupBy("digest", "group").agg(
+    groups = _sharing(lines, threshold).withColumn("group", F.bit_xor(F.xxhash64("digest")).over(sharing)).groupBy("digest", "group").agg(
         F.min("at").alias("at"))
     shared = written(groups.join(firsts, "digest").select(
         "group", "digest", "first.*", F.col("at").bitwiseAND((1 << 32) - 1).cast("int").alias("place")), "shared")
@@ -248,10 +279,13 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["group", "cell"]):
-            for _, group in rows.groupby(["group", "cell"], sort=False):
-                later = [i for i, _ in earlier_matches(group, threshold)]
-                if later:
-                    yield group.iloc[later][["doc_id", "line"]]
+            group, cell = rows["group"].to_numpy(), rows["cell"].to_numpy()
+            cuts = np.flatnonzero((group[1:] != group[:-1]) | (cell[1:] != cell[:-1])) + 1
+            columns = [rows[name].tolist() for name in ("size", "place", "words")]
+            later = []
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(rows)]):
+                later += [start + i for i in earlier_matches(*(column[start:end] for column in columns), threshold)]
+            yield rows.iloc[later][["doc_id", "line"]]
 
     near = (
         in_cells(shared, "group", "digest", GROUP_ROWS).join(texts, ["doc_id", "line"])
