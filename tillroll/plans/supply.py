@@ -47,7 +47,17 @@ def store_supply_distribution_from(
     recommended: DataFrame,
     perishable_only: bool = True,
 ) -> DataFrame:
-    """Per store and supply: units, cost, shares, rank and recommended-product usage.
+    """Per store and supply: units, cost, shares, rank and recommended-product usage."""
+    return supply_distribution_from_units(store_sku_units(sales), supplies, recommended, perishable_only)
+
+
+def supply_distribution_from_units(
+    units: DataFrame,
+    supplies: DataFrame,
+    recommended: DataFrame,
+    perishable_only: bool = True,
+) -> DataFrame:
+    """The supply distribution from units sold per (store, SKU).
 
     Equivalent to aggregating the item-by-supply fan-out, but units are counted per
     (store, SKU) first, and only that small table is multiplied out by the bill of
@@ -56,7 +66,7 @@ def store_supply_distribution_from(
     links = supplies.select("sku", "supply_id", "supply_name", "is_perishable", "supply_cost")
     if perishable_only:
         links = links.where(F.col("is_perishable"))
-    usage = store_sku_units(sales).join(links, "sku")
+    usage = units.join(links, "sku")
     keys = ["store_id", "supply_id", "supply_name", "is_perishable"]
     per_supply = usage.groupBy(*keys).agg(
         F.first("store_name").alias("store_name"),

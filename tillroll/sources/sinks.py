@@ -31,14 +31,19 @@ def write_version(df: DataFrame, name: str, location: str) -> Row:
     return record.first()
 
 
-def publications(spark: SparkSession, location: str) -> list[Row]:
-    """Complete versions of the models under `location`, oldest first."""
+def read_records(spark: SparkSession, folder: str, schema: str) -> list[Row]:
+    """The few JSON records that jobs left in a folder; none if there is no such folder yet."""
     try:
-        records = spark.read.schema(PUBLICATIONS).json(f"{location.rstrip('/')}/publications").collect()
+        return spark.read.schema(schema).json(folder).collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
+
+
+def publications(spark: SparkSession, location: str) -> list[Row]:
+    """Complete versions of the models under `location`, oldest first."""
+    records = read_records(spark, f"{location.rstrip('/')}/publications", PUBLICATIONS)
     return sorted(records, key=lambda record: record["published_ns"])
 
 
