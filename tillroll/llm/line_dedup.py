@@ -30,7 +30,9 @@ CHUNK_CHARS, CHUNK_LINES = 1 << 18, 1 << 12
 GROUP_ROWS = 2000
 # Prefix keys that a task looks through at a time.
 CHUNK_KEYS = 1 << 20
-LINES = "doc_id long, line int, digest long, check long, size int, keys array<long>"
+# Bits that tell how many words two lines differ in, at least.
+BITS = 256
+LINES = "doc_id long, line int, digest long, check long, size int, bits binary, keys array<long>"
 # Prefix keys are looked through in this many parts, one after the other, which take less disk.
 KEY_PARTS = 3
 # White space and control characters part words; A-Z is lowered, and line breaks stay.
@@ -85,6 +87,17 @@ def ordered_words(lines: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, n
     return keys & np.uint64((1 << 52) - 1), (keys >> np.uint64(52)).astype(np.int64)
 
 
+def parity_bits(words: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each line, whose words begin at `start`, 256 bits: the parity of the words at each.
+
+    Every word that only one of two lines has changes one bit, so lines differ in at least as
+    many words as bits.
+    """
+    bit = words.astype(np.uint64) & np.uint64(BITS - 1)
+    lane, flag = bit >> np.uint64(6), np.uint64(1) << (bit & np.uint64(63))
+    return np.stack([np.bitwise_xor.reduceat(np.where(lane == i, flag, np.uint64(0)), start) for i in range(BITS // 64)], axis=1)
+
+
 def _chunks(rows: Iterable[tuple[int, str, Iterable[int] | None]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """Words of the lines of some documents at a time, with their doc_ids and line numbers.
 
@@ -144,7 +157,7 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _lines(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
-    """Every line with a word: a digest of its words in two parts, its size, and its prefix keys."""
+    """Every line with a word: a digest in two parts, its size, its parity bits and its prefix keys."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, numbers, lines in _chunks(_whole(batch)):
@@ -161,6 +174,7 @@ def _lines(docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": ids, "line": numbers, "digest": digests[::2], "check": digests[1::2],
                     "size": size.astype(np.int32),
+                    "bits": pa.array([row.tobytes() for row in parity_bits(words, start)], pa.binary()),
                     "keys": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64)))})
 
     return docs.mapInArrow(describe, LINES)
@@ -208,6 +222,30 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(describe, "doc_id long, line int, words binary")
 
 
+def may_match(group: np.ndarray, sizes: np.ndarray, places: np.ndarray, bits: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
+    """Which rows may match another row of their group, by size, place of the key, and bits.
+
+    The rows of a group stand together.  Rows are held against the first ones after them, then
+    against the second ones, and so on, all groups at a time.
+    """
+    found = np.zeros(len(group), bool)
+    one = np.arange(len(group))
+    for step in range(1, len(group)):
+        one = one[one + step < len(group)]
+        one = one[group[one] == group[one + step]]
+        if not len(one):
+            break
+        other = one + step
+        least = np.ceil(threshold / (1 + threshold) * (sizes[one] + sizes[other]) - 1e-9)
+        after = np.minimum(sizes[one] - places[one], sizes[other] - places[other])
+        near = (np.minimum(sizes[one], sizes[other]) >= threshold * np.maximum(sizes[one], sizes[other]) - 1e-9) & (
+            least <= np.minimum(places[one], places[other]) + after)
+        a, b = one[near], other[near]
+        near = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= sizes[a] + sizes[b] - 2 * least[near]
+        found[a[near]] = found[b[near]] = True
+    return found
+
+
 def earlier_matches(sizes: list[int], places: list[int], words: list[bytes], threshold: float = THRESHOLD) -> list[int]:
     """Of lines that share prefix keys, in order, those that match an earlier one.
 
@@ -265,16 +303,28 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     rarity = word_rarity(docs)
     lines = written(_lines(docs, rarity, threshold), "lines")
     # Lines of the same words in the same order match whatever the threshold; only the first goes on.
-    firsts = lines.groupBy("digest", "check").agg(F.min(F.struct("doc_id", "line", "size")).alias("first"))
+    firsts = lines.groupBy("digest", "check").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     copies = lines.select("doc_id", "line", "digest", "check").join(firsts, ["digest", "check"]).where(
         "doc_id != first.doc_id or line != first.line").select("doc_id", "line")
     # Keys that the same lines share are one group: comparing these lines once is enough.
     sharing = Window.partitionBy("key")
     groups = _sharing(lines, threshold).withColumn("group", F.bit_xor(F.xxhash64("digest")).over(sharing)).groupBy("digest", "group").agg(
         F.min("at").alias("at"))
-    shared = written(groups.join(firsts, "digest").select(
+    described = lines.groupBy("digest", "check").agg(F.min(F.struct("doc_id", "line", "size", "bits")).alias("first"))
+    shared = written(groups.join(described, "digest").select(
         "group", "digest", "first.*", F.col("at").bitwiseAND((1 << 32) - 1).cast("int").alias("place")), "shared")
-    wanted = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+
+    def screen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, ["group", "cell"]):
+            group = rows.groupby(["group", "cell"], sort=False).ngroup().to_numpy()
+            bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+            yield rows[may_match(group, rows["size"].to_numpy(), rows["place"].to_numpy(), bits, threshold)].drop(columns=["digest", "bits"])
+
+    # Most lines that share a key have other words besides; only the rest are read again.
+    kept = written(in_cells(shared, "group", "digest", GROUP_ROWS).repartition("group", "cell").sortWithinPartitions(
+        "group", "cell").select("group", "cell", "doc_id", "line", "size", "place", "digest", "bits").mapInPandas(
+        screen, "group long, cell int, doc_id long, line int, size int, place int"), "near_lines")
+    wanted = kept.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
     texts = _texts(docs.join(wanted, "doc_id"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -288,11 +338,11 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             yield rows.iloc[later][["doc_id", "line"]]
 
     near = (
-        in_cells(shared, "group", "digest", GROUP_ROWS).join(texts, ["doc_id", "line"])
+        kept.join(texts, ["doc_id", "line"])
         .repartition("group", "cell").sortWithinPartitions("group", "cell", "doc_id", "line")
         .mapInPandas(compare, "doc_id long, line int")
     )
-    matched = written(near.distinct(), "near_lines")
+    matched = written(near.distinct(), "matched_lines")
     # Copies of a line that matches an earlier one are copies already, so no more need to go.
     return copies.union(matched)
 
