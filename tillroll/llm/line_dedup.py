@@ -324,7 +324,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     kept = written(in_cells(shared, "group", "digest", GROUP_ROWS).repartition("group", "cell").sortWithinPartitions(
         "group", "cell").select("group", "cell", "doc_id", "line", "size", "place", "digest", "bits").mapInPandas(
         screen, "group long, cell int, doc_id long, line int, size int, place int"), "near_lines")
-    wanted = kept.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    # Once these are written, Spark knows whether they are few enough to leave the texts in place.
+    wanted = written(kept.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "wanted_lines")
     texts = _texts(docs.join(wanted, "doc_id"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
