@@ -21,12 +21,14 @@ from tillroll.plans import (
     build,
     customers,
     dimensions,
+    drift,
     funnel,
     predictive,
     promotions,
     quality,
     recommendations,
     reports,
+    returns,
     sales,
     staging,
     supply,
@@ -412,6 +414,12 @@ def time_to_second_order(spark: SparkSession, folder: str) -> DataFrame:
     return customers.time_to_second_order(dimensions.dim_customer_summary(_raw(spark, folder)))
 
 
+def product_return_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon the buyers of each product order again."""
+    m = models(spark, folder)
+    return returns.product_return_curve(m.orders, m.items, m.products)
+
+
 def repeat_buyer_type_preference(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     return customers.repeat_buyer_type_preference(m.order_amounts, m.sales)
@@ -424,6 +432,12 @@ def first_basket_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- validation ----------------------------------------------------------------------
 
+def raw_data_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's raw orders and items against those of the month before."""
+    m = models(spark, folder)
+    return drift.raw_data_drift(m.order_amounts, m.items)
+
+
 def validate_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean orders and the quarantine to a fresh work folder; return the quarantine."""
     raw = _raw(spark, folder)
