@@ -23,6 +23,7 @@ from tillroll.plans import (
     dimensions,
     drift,
     funnel,
+    learned_weights,
     predictive,
     promotions,
     quality,
@@ -571,15 +572,53 @@ def store_product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame
     return predictive.store_product_demand_forecast(models(spark, folder).sales)
 
 
+def _models_up_to(spark: SparkSession, folder: str, as_of: dt.date | None) -> Models:
+    """Stored models that ignore orders made after `as_of`."""
+    raw = _raw(spark, folder)
+    if as_of is not None:
+        earlier = F.coalesce(order_date_of(F.col("ordered_at")) <= F.lit(as_of), F.lit(True))
+        raw = replace(raw, orders=raw.orders.where(earlier))
+    return Models(raw, store=True)
+
+
 def supply_reorder_plan(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     """Perishable supplies to have in each store on the 14 days after `as_of`.
 
     Later sales are ignored; the default is the last date with a sale.
     """
-    m = models(spark, folder)
-    if as_of is not None:
-        earlier = F.coalesce(order_date_of(F.col("ordered_at")) <= F.lit(as_of), F.lit(True))
-        m = Models(replace(m.raw, orders=m.raw.orders.where(earlier)))
-    m = Models(m.raw, store=True)
+    m = _models_up_to(spark, folder, as_of)
     forecast = stored(predictive.store_product_demand_forecast(m.sales, as_of=as_of), "forecast")
     return supply.supply_reorder_plan(m.supply_distribution(True), forecast, m.supplies)
+
+
+def supply_stock_levels(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                        service_level: float = 0.95) -> DataFrame:
+    """Units of perishable supplies that rarely run out on each of the 14 days after `as_of`.
+
+    Later sales are ignored; the default is the last date with a sale.
+    """
+    m = _models_up_to(spark, folder, as_of)
+    last = as_of or m.sales.agg(F.max("order_date")).first()[0]
+    return supply.supply_stock_levels(m.supply_distribution(True), m.sales, m.supplies, last, service_level)
+
+
+def learn_recommendation_weights(spark: SparkSession, folder: str, cut_off: dt.date = dt.date(2025, 7, 1),
+                                 days: int = 180) -> DataFrame:
+    """Hand-set and learned weights of recommendations, tested on purchases from `cut_off` on.
+
+    Weights are learned on the `days` days before, from recommendations of the time before these.
+    """
+    raw = _raw(spark, folder)
+
+    def before(date: dt.date) -> Models:
+        return Models(replace(raw, orders=raw.orders.where(order_date_of(F.col("ordered_at")) < F.lit(date))))
+
+    def candidates(m: Models) -> DataFrame:
+        return recommendations.scored_pairs(m.performance, m.funnel)
+
+    def later(m: Models, date: dt.date) -> DataFrame:
+        return promotions.later_transitions(m.orders, m.items, m.products, date)
+
+    start, known = cut_off - dt.timedelta(days), before(cut_off)
+    learned = learned_weights.learn_weights(candidates(before(start)), later(known, start))
+    return learned_weights.compare_weights(candidates(known), later(Models(raw), cut_off), learned)

@@ -3,6 +3,9 @@ them the recommended products depend on."""
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,3 +146,43 @@ def supply_reorder_plan(distribution: DataFrame, forecast: DataFrame, supplies:
         F.col("current_product_count_using_supply").alias("products_using"),
         F.coalesce("_units", F.lit(0.0)).alias("forecast_units"),
         F.coalesce("_cost", F.lit(0.0)).alias("forecast_cost"))
+
+
+# Units that the chain's weekday pattern weighs against a store's own.
+PATTERN_UNITS = 1000
+
+
+def supply_stock_levels(distribution: DataFrame, sales: DataFrame, supplies: DataFrame, as_of: dt.date,
+                        service_level: float = 0.95, days: int = 56, horizon_days: int = 14) -> DataFrame:
+    """Whole units of each perishable supply that last a store through each coming day.
+
+    Each of the last `days` days is brought to the level of an average weekday.  The stock is the
+    smallest that covers the share `service_level` of them, brought to the level of the day
+    planned for.  Days without use count as 0.
+
+    Args:
+        distribution: the perishable supplies of each store.
+        sales: sold units; those after `as_of` are ignored.
+    """
+    recent = sales.where((F.col("order_date") > F.date_sub(F.lit(as_of), days)) & (F.col("order_date") <= F.lit(as_of)))
+    used = supply_usage_daily_from(recent, supplies.where("is_perishable")).withColumn("_weekday", F.weekday("order_date"))
+    by_weekday = used.groupBy("store_id", "_weekday").agg(F.sum("units_used").alias("_units"))
+    weekdays = F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_weekday")
+    chain = by_weekday.groupBy("_weekday").agg(F.sum("_units").alias("_chain")).withColumn(
+        "_chain", F.col("_chain") / F.sum("_chain").over(Window.partitionBy()))
+    stores = by_weekday.groupBy("store_id").agg(F.sum("_units").alias("_all")).select("*", weekdays)
+    own, shared = F.coalesce("_units", F.lit(0)), F.coalesce("_chain", F.lit(0.0))
+    pattern = stores.join(by_weekday, ["store_id", "_weekday"], "left").join(chain, "_weekday", "left").select(
+        "store_id", "_weekday", (7 * (own + PATTERN_UNITS * shared) / (F.col("_all") + PATTERN_UNITS)).alias("_pattern"))
+
+    # At most one value per day and supply, highest first; days without use stand at the end.
+    from_top = days + 1 - max(1, math.ceil(days * service_level))
+    keys = ["store_id", "supply_id", "supply_name"]
+    levels = used.join(pattern, ["store_id", "_weekday"]).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.col("units_used") / F.col("_pattern")), asc=False).alias("_uses")).select(
+        *keys, F.try_element_at("_uses", F.lit(from_top)).alias("_level"))
+    plan_dates = F.explode(F.sequence(F.date_add(F.lit(as_of), 1), F.date_add(F.lit(as_of), horizon_days)))
+    return distribution.select(*keys, "store_name", plan_dates.alias("plan_date")).withColumn(
+        "_weekday", F.weekday("plan_date")).join(levels, keys, "left").join(pattern, ["store_id", "_weekday"], "left").select(
+        "store_id", "store_name", "supply_id", "supply_name", "plan_date",
+        F.coalesce(F.round(F.col("_level") * F.col("_pattern")), F.lit(0)).cast("bigint").alias("stock_units"))
