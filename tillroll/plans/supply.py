@@ -149,7 +149,7 @@ def supply_reorder_plan(distribution: DataFrame, forecast: DataFrame, supplies:
 
 
 # Units that the chain's weekday pattern weighs against a store's own.
-PATTERN_UNITS = 1000
+PATTERN_UNITS = 10000
 
 
 def supply_stock_levels(distribution: DataFrame, sales: DataFrame, supplies: DataFrame, as_of: dt.date,
