@@ -19,10 +19,15 @@ from tillroll.llm.tables import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter; name the language of those that have none given."""
-    predicted = predict_languages(docs, train_languages(docs))
+    """Drop documents without a letter; name the language of those that have none given.
+
+    Columns of the documents that are named like a prediction stay as they are.
+    """
+    aside = {name: f"_own_{name}" for name in ("lang_pred", "score") if name in docs.columns}
+    predicted = predict_languages(docs.withColumnsRenamed(aside), train_languages(docs))
     return predicted.where(F.col("lang_pred") != UNDETERMINED).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+        "lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score").withColumnsRenamed(
+        {kept: name for name, kept in aside.items()}).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
