@@ -1,5 +1,6 @@
 """Incremental upkeep and streams: re-runs and restarts never lose or duplicate rows."""
 
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -72,3 +73,27 @@ def test_stream_restart_emits_each_item_once(spark):
     assert first == 3
     assert _same(final, sales.sales_enriched(r))
     assert final.groupBy("item_id").count().where(F.col("count") > 1).count() == 0
+
+
+def _arrivals(spark, root):
+    """Three files of items and two of orders; some items come before their order."""
+    for part in (ITEMS[4:], ITEMS[:2], ITEMS[2:4] + ITEMS[:1]):
+        _df(spark, "raw_items", part).coalesce(1).write.mode("append").parquet(f"{root}/items")
+    for part in (ORDERS[:2], ORDERS[2:]):
+        _df(spark, "raw_orders", part).coalesce(1).write.mode("append").parquet(f"{root}/orders")
+
+
+def _batches(checkpoint):
+    return len(glob.glob(f"{checkpoint}/commits/[0-9]*"))
+
+
+def test_sales_stream_takes_waiting_files_together(spark):
+    r = raw(spark, ORDERS, ITEMS)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _arrivals(spark, root)
+    for name, limit, batches in (("all", {}, 1), ("single", {"max_bytes_per_trigger": 1}, 3)):
+        streams = [read_raw_stream(spark, f"{root}/{table}", f"raw_{table}", **limit) for table in ("items", "orders")]
+        got = streaming_sales.stream_sales_enriched(
+            *streams, r.products, r.stores, r.supplies, f"{root}/{name}", f"{root}/{name}-state")
+        assert _same(got, sales.sales_enriched(r))
+        assert _batches(f"{root}/{name}-state") == batches
