@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.builders import items_of, order, raw
-from tillroll.plans import incremental, sales, staging
+from tillroll.plans import analytics, incremental, sales, staging
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources.streams import read_raw_stream
 from tillroll.streaming import sales as streaming_sales
@@ -97,3 +97,14 @@ def test_sales_stream_takes_waiting_files_together(spark):
             *streams, r.products, r.stores, r.supplies, f"{root}/{name}", f"{root}/{name}-state")
         assert _same(got, sales.sales_enriched(r))
         assert _batches(f"{root}/{name}-state") == batches
+
+
+def test_hourly_sales_stream_takes_waiting_files_together(spark):
+    r = raw(spark, ORDERS, ITEMS)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _arrivals(spark, root)
+    got = streaming_sales.stream_store_hourly_sales(
+        read_raw_stream(spark, f"{root}/items", "raw_items"), read_raw_stream(spark, f"{root}/orders", "raw_orders"),
+        r.products, r.stores, r.supplies, f"{root}/out", f"{root}/state")
+    assert _same(got, analytics.store_hourly_sales(sales.sales_enriched(r)))
+    assert _batches(f"{root}/state") == 1
