@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.builders import items_of, order, raw
-from tillroll.plans import analytics, incremental, sales, staging
+from tillroll.plans import analytics, incremental, sales, staging, validation
 from tillroll.sources.schemas import RAW_SCHEMAS
 from tillroll.sources.streams import read_raw_stream
 from tillroll.streaming import sales as streaming_sales
@@ -108,3 +108,17 @@ def test_hourly_sales_stream_takes_waiting_files_together(spark):
         r.products, r.stores, r.supplies, f"{root}/out", f"{root}/state")
     assert _same(got, analytics.store_hourly_sales(sales.sales_enriched(r)))
     assert _batches(f"{root}/state") == 1
+
+
+def test_order_validation_stream_takes_waiting_files_together(spark):
+    r = raw(spark, ORDERS, ITEMS)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _arrivals(spark, root)
+    r.stores.write.parquet(f"{root}/stores")
+    stores = spark.read.parquet(f"{root}/stores")
+    got = streaming_sales.stream_orders_quarantine(
+        read_raw_stream(spark, f"{root}/orders", "raw_orders"), stores, f"{root}/out", f"{root}/state")
+    clean, quarantine = validation.validate_orders(r.orders, r.stores)
+    assert _same(got, quarantine)
+    assert _same(spark.read.parquet(f"{root}/out/clean").drop("batch_id"), clean)
+    assert _batches(f"{root}/state") == 1
