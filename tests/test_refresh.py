@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import items_of, order, raw
 from tillroll.plans import funnel, quality, recommendations, refresh, sales, staging, supply
+from tillroll.session import plain_unions
 from tillroll.sources.schemas import RAW_SCHEMAS
 
 
@@ -84,3 +85,29 @@ def test_stopped_run_starts_over_and_repeated_batches_change_nothing(spark, monk
     again = job()
     again.run([(f"again {name}", *rows) for name, *rows in frames(spark, batches[1:2])])
     assert_current(again, r)
+
+
+def test_baskets_of_old_and_new_items_meet_in_shuffle_joins(spark):
+    def written(df):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        df.write.mode("overwrite").parquet(folder)
+        return spark.read.parquet(folder)
+
+    def items(count):
+        return written(spark.range(count).selectExpr("string(id) item_id", "string(id % 2000) order_id", "'A' sku"))
+
+    menu = written(spark.createDataFrame([("A",)], "sku string"))
+    pairs = written(spark.range(2000).selectExpr("string(id) earlier", "string((id + 1) % 2000) later"))
+    both = pairs.selectExpr("explode(array(earlier, later)) order_id")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "2k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "2k",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        with plain_unions(spark):
+            lines = funnel.basket_lines(items(40000).unionByName(items(200)).join(both, "order_id", "left_semi"), menu)
+            assert pairs.join(lines.selectExpr("order_id earlier", "sku"), "earlier").join(
+                lines.selectExpr("order_id later", "sku next_sku"), "later").count() == 2000
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
