@@ -41,6 +41,24 @@ def test_sales_shuffle_items_once_and_read_no_amounts(spark, sf0001):
     assert sum("Exchange hashpartitioning" in line for line in lines[join:scan]) == 1
 
 
+def test_sales_shuffle_orders_once(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(jobs.sales_enriched(spark, sf0001)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = next(i for i, line in enumerate(lines) if "raw_orders.parquet" in line)
+    items = max(i for i in range(scan) if "raw_items.parquet" in lines[i])
+    assert sum("Exchange hashpartitioning" in line for line in lines[items:scan]) == 1
+
+
+def test_expression_checks_write_no_sales(spark, sf0001, monkeypatch):
+    names = []
+    monkeypatch.setattr(jobs, "stored", lambda df, name: names.append(name) or df)
+    jobs.check_expression_is_true(spark, sf0001)
+    assert sorted(names) == ["funnel", "performance"]
+
+
 def test_units_and_transitions_add_up(spark, sf001):
     sales = jobs.sales_enriched(spark, sf001)
     perf = jobs.store_product_performance(spark, sf001)
