@@ -87,6 +87,11 @@ def _batches(checkpoint):
     return len(glob.glob(f"{checkpoint}/commits/[0-9]*"))
 
 
+def _held_in_memory(checkpoint):
+    """Partitions of streaming state, which a stream opens and saves with every batch."""
+    return glob.glob(f"{checkpoint}/state/*/*")
+
+
 def test_sales_stream_takes_waiting_files_together(spark):
     r = raw(spark, ORDERS, ITEMS)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -108,6 +113,7 @@ def test_hourly_sales_stream_takes_waiting_files_together(spark):
         r.products, r.stores, r.supplies, f"{root}/out", f"{root}/state")
     assert _same(got, analytics.store_hourly_sales(sales.sales_enriched(r)))
     assert _batches(f"{root}/state") == 1
+    assert not _held_in_memory(f"{root}/state")
 
 
 def test_order_validation_stream_takes_waiting_files_together(spark):
@@ -122,3 +128,4 @@ def test_order_validation_stream_takes_waiting_files_together(spark):
     assert _same(got, quarantine)
     assert _same(spark.read.parquet(f"{root}/out/clean").drop("batch_id"), clean)
     assert _batches(f"{root}/state") == 1
+    assert not _held_in_memory(f"{root}/state")

@@ -7,11 +7,11 @@ from its last committed micro-batch without losing or repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import MONEY
-from tillroll.plans import sales, staging, validation
+from tillroll.plans import analytics, staging, validation
+from tillroll.plans.incremental import IncrementalSales
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -22,29 +22,22 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def enriched_sales_stream(
-    items_stream: DataFrame,
-    orders_stream: DataFrame,
-    raw_products: DataFrame,
-    raw_stores: DataFrame,
-    raw_supplies: DataFrame,
-) -> DataFrame:
-    """Stream of sales_enriched rows: an item is emitted once, when it and its order
-    have both arrived, whichever came first.
+def _follow_sales(items_stream: DataFrame, orders_stream: DataFrame, job: IncrementalSales, checkpoint: str) -> None:
+    """Give each micro-batch of both streams to `job`.
 
-    Repeated rows are dropped per id before the stream-stream join.  An order may
-    arrive any time after its items, so no watermark may expire state: join and dedup
-    state is kept for every id, and a state store on disk (RocksDB) holds it at scale.
+    An order may arrive any time after its items, so nothing may ever expire.  What has arrived is
+    kept in the tables of `job` and joined like any other; a batch that is replayed after a stop
+    rewrites its own folders.
     """
-    items = staging.stg_items(items_stream.dropDuplicates(["id"]))
-    orders = staging.stg_orders(orders_stream.dropDuplicates(["id"]))
-    return sales.enrich_items(
-        items,
-        orders,
-        staging.stg_products(raw_products),
-        staging.stg_stores(raw_stores),
-        sales.product_unit_cost(raw_supplies),
-    )
+    item, order = F.struct(*items_stream.columns), F.struct(*orders_stream.columns)
+    both = items_stream.select(item.alias("item"), F.lit(None).cast(orders_stream.schema).alias("order")).unionByName(
+        orders_stream.select(F.lit(None).cast(items_stream.schema).alias("item"), order.alias("order")))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        job.apply(batch_id, batch.where("item is not null").select("item.*"),
+                  batch.where("`order` is not null").select("order.*"))
+
+    _run(both.writeStream.foreachBatch(apply), checkpoint)
 
 
 def stream_sales_enriched(
@@ -56,11 +49,13 @@ def stream_sales_enriched(
     output: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Append enriched sales to `output`; returns the output table read back."""
-    spark = items_stream.sparkSession
-    stream = enriched_sales_stream(items_stream, orders_stream, raw_products, raw_stores, raw_supplies)
-    _run(stream.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
-    return spark.read.schema(stream.schema).parquet(output)
+    """Append enriched sales to tables under `output`; returns the sales read back.
+
+    An item is added once, when it and its order have both arrived, whichever came first.
+    """
+    job = IncrementalSales(items_stream.sparkSession, output, raw_products, raw_stores, raw_supplies)
+    _follow_sales(items_stream, orders_stream, job, checkpoint)
+    return job.sales_table()
 
 
 def stream_store_hourly_sales(
@@ -74,41 +69,11 @@ def stream_store_hourly_sales(
 ) -> DataFrame:
     """Hourly sales per store by order time (whole UTC hours), absorbing late rows.
 
-    Lateness is unbounded, so no watermark may close a window.  Every enriched item is
-    emitted exactly once, so each micro-batch's items are summed per (store, hour,
-    order) and written as a partial keyed by batch id (overwrite, so a replayed batch
-    replaces itself).  The current table folds all partials: distinct orders, units and
-    revenue per (store, hour).  Late rows simply land in a later partial.
+    Lateness is unbounded, so no watermark may close a window.  Late rows simply land in a later
+    batch of the enriched sales under `output`, from which the current totals are taken.
     """
-    spark = items_stream.sparkSession
-    events = enriched_sales_stream(
-        items_stream, orders_stream, raw_products, raw_stores, raw_supplies
-    ).where(F.col("ordered_at").isNotNull())
-
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy("store_id", F.window("ordered_at", "1 hour").alias("w"), "order_id")
-            .agg(F.count(F.lit(1)).alias("units"), F.sum("product_price").alias("revenue"))
-            .select(
-                "store_id", F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"), "order_id", "units", "revenue",
-            )
-            .write.mode("overwrite")
-            .parquet(f"{output}/partials/batch_id={batch_id}")
-        )
-
-    _run(events.writeStream.outputMode("append").foreachBatch(write_partials), checkpoint)
-    return hourly_from_partials(spark, f"{output}/partials")
-
-
-def hourly_from_partials(spark: SparkSession, partials: str) -> DataFrame:
-    """Fold per-batch partials into (store, hour) totals with exact distinct orders."""
-    rows = spark.read.parquet(partials)
-    return rows.groupBy("store_id", "window_start", "window_end").agg(
-        F.countDistinct("order_id").cast("bigint").alias("orders"),
-        F.sum("units").cast("bigint").alias("units_sold"),
-        F.sum("revenue").cast(MONEY).alias("revenue"),
-    )
+    return analytics.store_hourly_sales(stream_sales_enriched(
+        items_stream, orders_stream, raw_products, raw_stores, raw_supplies, output, checkpoint))
 
 
 def stream_orders_quarantine(
