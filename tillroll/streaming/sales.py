@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.core import once_per_id
 from tillroll.plans import analytics, staging, validation
 from tillroll.plans.incremental import IncrementalSales
 
@@ -83,22 +84,28 @@ def stream_orders_quarantine(
     of `<output>/clean` and `<output>/quarantine`.  Returns the quarantine read back.
 
     Each micro-batch is written to folders named by its batch id with overwrite, so a
-    replayed batch after a restart replaces its own output instead of duplicating it.
+    replayed batch after a restart replaces its own output instead of duplicating it.  Orders
+    that came before are known from the sinks themselves, so no state is held in memory.
     """
     spark = orders_stream.sparkSession
-    first_arrivals = orders_stream.dropDuplicates(["id"])
-    tagged, rules = validation.order_rules(first_arrivals, raw_stores)
-    checked = tagged.withColumn("_reasons", validation.reasons_column(rules))
-    raw_columns = orders_stream.columns
+
+    def earlier(sink: str, batch_id: int) -> DataFrame:
+        table = spark.read.schema("order_id string, batch_id bigint").parquet(f"{output}/{sink}")
+        return table.where(F.col("batch_id") < batch_id).select(F.col("order_id").alias("id"))
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        staging.stg_orders(batch.where(F.col("_reasons").isNull()).select(*raw_columns)) \
+        arrived = once_per_id(batch)
+        if batch_id > 0:
+            seen = earlier("clean", batch_id).unionByName(earlier("quarantine", batch_id))
+            arrived = arrived.join(seen, "id", "left_anti")
+        tagged, rules = validation.order_rules(arrived, raw_stores)
+        checked = tagged.withColumn("_reasons", validation.reasons_column(rules)).persist()
+        staging.stg_orders(checked.where(F.col("_reasons").isNull()).select(*batch.columns)) \
             .write.mode("overwrite").parquet(f"{output}/clean/batch_id={batch_id}")
-        batch.where(F.col("_reasons").isNotNull()).select(
+        checked.where(F.col("_reasons").isNotNull()).select(
             F.col("id").alias("order_id"), F.col("_reasons").alias("reasons")
         ).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
+        checked.unpersist()
 
-    _run(checked.writeStream.outputMode("append").foreachBatch(write_both), checkpoint)
+    _run(orders_stream.writeStream.foreachBatch(write_both), checkpoint)
     return spark.read.parquet(f"{output}/quarantine").select("order_id", "reasons")
