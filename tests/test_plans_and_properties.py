@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
+from tillroll.functions import full_id, short_id
 
 CORE = ["sales_enriched", "store_product_performance", "product_funnel_transitions",
         "product_funnel", "store_product_pair_recommendations", "store_supply_distribution"]
@@ -52,6 +53,23 @@ def test_sales_shuffle_orders_once(spark, sf0001):
     assert sum("Exchange hashpartitioning" in line for line in lines[items:scan]) == 1
 
 
+def test_models_without_ids_move_short_ids(spark, sf0001):
+    m = jobs.models_by_short_ids(spark, sf0001)
+    for model, names in ((m.sales, ("item_id", "order_id", "customer_id")), (m.transitions, ("customer_id", "previous_order_id"))):
+        assert {dict(model.dtypes)[name] for name in names} == {"binary"}
+
+
+def test_short_ids_keep_every_text_apart(spark):
+    # Made-up ids; some look like a UUID but are none.
+    uuid = "b899d806-1ca6-85c9-7c2f-a9060ffdd6ab"
+    texts = [uuid, uuid.upper(), uuid[:-1] + "g", uuid[:-1] + "\n", uuid + "\n", "", "c1", "żółć", "x" * 16, "x" * 15 + "\0", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "id string").select(
+        "id", short_id(F.col("id")).alias("short")).withColumn("again", full_id(F.col("short"))).collect()
+    assert all(row["id"] == row["again"] for row in rows)
+    assert len({row["short"] and bytes(row["short"]) for row in rows}) == len(texts)
+    assert len(rows[0]["short"]) == 16
+
+
 def test_expression_checks_write_no_sales(spark, sf0001, monkeypatch):
     names = []
     monkeypatch.setattr(jobs, "stored", lambda df, name: names.append(name) or df)

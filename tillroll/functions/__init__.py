@@ -6,11 +6,15 @@ from tillroll.functions.columns import (
     cents_to_dollars,
     days_between,
     distinct_sorted_list,
+    full_id,
     order_date_of,
     parse_utc_timestamp,
     rate_to_decimal,
     ratio_dec9,
+    short_id,
     weighted_score,
+    with_full_ids,
+    with_short_ids,
 )
 
 __all__ = [
@@ -19,9 +23,13 @@ __all__ = [
     "cents_to_dollars",
     "days_between",
     "distinct_sorted_list",
+    "full_id",
     "order_date_of",
     "parse_utc_timestamp",
     "rate_to_decimal",
     "ratio_dec9",
+    "short_id",
     "weighted_score",
+    "with_full_ids",
+    "with_short_ids",
 ]
