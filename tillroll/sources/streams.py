@@ -13,8 +13,8 @@ def read_raw_stream(
     """Stream the Parquet files of raw table `name` arriving in `folder`, oldest first.
 
     The declared schema is given up front (streams never infer).  A micro-batch takes the
-    new files up to `max_bytes_per_trigger`, and one file at least.  Each batch reads and
-    saves all state, so their number follows the volume of data and not that of files.
+    new files up to `max_bytes_per_trigger`, and one file at least.  Each batch reads what
+    came before it, so their number follows the volume of data and not that of files.
     """
     return (
         spark.readStream.schema(RAW_SCHEMAS[name])
