@@ -141,6 +141,25 @@ def test_keys_are_shared_whatever_the_size_of_a_chunk(monkeypatch):
         assert got == {(k, d) for k, d, _ in rows.T.tolist() if k in several}
 
 
+def test_lines_of_one_key_match_whatever_a_task_holds(spark, monkeypatch):
+    """Templated lines, more than a task compares at once, in many small parts and blocks."""
+    for name, value in (("GROUP_ROWS", 8), ("PART_KEYS", 50), ("BLOCK_LINES", 16), ("CHUNK_KEYS", 64), ("MOST_SLOTS", 64)):
+        monkeypatch.setattr(line_dedup, name, value)
+    common = "red green blue white black grey pink brown".split()
+    lines = [" ".join([*common, f"n{i}"] if i % 3 else [*common[:4], *(f"n{i}x{j}" for j in range(5))]) for i in range(90)] * 2
+    rows = [(i, "\n".join(lines[i:i + 4])) for i in range(0, len(lines), 4)]
+    got = [tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got) == [(i // 4 * 4, i % 4) for i in range(2, 180) if i >= 90 or i % 3]
+
+
+def test_few_bytes_go_through_the_shuffle_for_each_key_of_a_line(spark):
+    """All keys of many lines are dealt out in a few packed rows."""
+    rows = [(i, "\n".join(" ".join(f"w{i}x{j}x{k}" for k in range(20)) for j in range(10))) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    parts = line_dedup._parts(docs, line_dedup.word_counts(docs), 0.8).collect()
+    assert len(parts) == 2 and sum(len(r["rows"]) for r in parts) <= 500 * (9 * 22 + 64)
+
+
 def test_near_duplicates_equal_all_pairs_of_fingerprints(docs, no_docs, texts):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     prints = {i: simhash.simhash(text) & (1 << 64) - 1 for i, text in texts.items()}
