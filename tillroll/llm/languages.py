@@ -32,6 +32,7 @@ FAMILY_OF = {language: family for family, members in FAMILIES.items() for langua
 FEATURES = 4096
 # The sampled texts are dealt to this many tasks, each of which keeps its share in memory.
 TRAINING_TASKS = 8
+TEXTS_AT_A_TIME = 64
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes that are no letters become spaces; A-Z is lowered before.
@@ -96,11 +97,13 @@ def _training_rows(labelled: DataFrame, per_language: int) -> DataFrame:
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text, language in zip(batch["text"], batch["lang"]):
-                if has_letter(text):
-                    rows += [(language, trigram_features(t).tolist()) for t in (text, " ".join(text.split()[:4]))]
-            yield pd.DataFrame(rows, columns=["lang", "shares"])
+            # A text has thousands of features, so only those of a few are held at a time.
+            for start in range(0, len(batch), TEXTS_AT_A_TIME):
+                few, rows = batch[start:start + TEXTS_AT_A_TIME], []
+                for text, language in zip(few["text"], few["lang"]):
+                    if has_letter(text):
+                        rows += [(language, trigram_features(t)) for t in (text, " ".join(text.split()[:4]))]
+                yield pd.DataFrame(rows, columns=["lang", "shares"])
 
     return labelled.where(wanted).select("text", "lang").repartition(TRAINING_TASKS).mapInPandas(
         describe, "lang string, shares array<float>").select("lang", array_to_vector("shares").alias("features"))
